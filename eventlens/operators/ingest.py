@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.formatting import utc_date_time
-from eventlens.functions.parsing import decode_utf8, field, parse_double, parse_integer, split_fields
+from eventlens.functions.parsing import decode_utf8, evaluate_once, field, parse_double, parse_integer, split_fields
 
 BAD_NUMBER_MODES = ("fail", "drop")
 
@@ -53,18 +53,22 @@ def _guard(df: DataFrame, bad: Column, on_bad_number: str, what: Column) -> Data
 # --------------------------------------------------------------------------- sensors
 
 
-def _reading_parts(line: Column) -> dict[str, Column]:
-    fields = split_fields(line)
-    ts = parse_integer(field(fields, 2))
-    tp = parse_double(field(fields, 3))
-    three = F.size(fields) == 3
-    return {
-        "three": three,
-        "id": field(fields, 1),
-        "ts": ts,
-        "tp": tp,
-        "bad_number": three & (ts.isNull() | tp.isNull()),
-    }
+def _typed_readings(lines: DataFrame, line_col: str, carry: Sequence[str]) -> DataFrame:
+    """``(*carry, _line, _n, id, ts, tp)``: each line split once and its fields
+    typed once (``ts``/``tp`` null when not a number)."""
+    split = evaluate_once(lines, [*carry, line_col], {"_fields": split_fields(F.col(line_col))})
+    f = F.col("_fields")
+    return evaluate_once(split, [*carry], {
+        "_line": F.col(line_col),
+        "_n": F.size(f),
+        "id": field(f, 1),
+        "ts": parse_integer(field(f, 2)),
+        "tp": parse_double(field(f, 3)),
+    })
+
+
+def _bad_reading() -> Column:
+    return (F.col("_n") == 3) & (F.col("ts").isNull() | F.col("tp").isNull())
 
 
 def ingest_readings(
@@ -78,13 +82,9 @@ def ingest_readings(
     Keeps lines with exactly three fields; ``id`` is kept as written, ``ts`` is
     a 64-bit integer and ``tp`` a double (NaN and infinities allowed)."""
     _check_mode(on_bad_number)
-    p = _reading_parts(F.col(line_col))
-    df = lines.select(*carry, F.col(line_col).alias("_line"), p["three"].alias("_three"),
-                      p["bad_number"].alias("_bad"), p["id"].alias("id"), p["ts"].alias("ts"),
-                      p["tp"].alias("tp"))
-    df = df.where("_three")
-    df = _guard(df, F.col("_bad"), on_bad_number, F.col("_line"))
-    return df.select(*carry, "id", "ts", "tp")
+    typed = _typed_readings(lines, line_col, carry).where(F.col("_n") == 3)
+    typed = _guard(typed, _bad_reading(), on_bad_number, F.col("_line"))
+    return typed.select(*carry, "id", "ts", "tp")
 
 
 def ingest_readings_sentinel(
@@ -96,32 +96,25 @@ def ingest_readings_sentinel(
     """As :func:`ingest_readings`, but a line with the wrong number of fields
     becomes the reading ``("error", 0, 0.0)`` so that no line is lost."""
     _check_mode(on_bad_number)
-    p = _reading_parts(F.col(line_col))
-    three = p["three"]
-    df = lines.select(
+    typed = _guard(_typed_readings(lines, line_col, carry), _bad_reading(), on_bad_number, F.col("_line"))
+    three = F.col("_n") == 3
+    return typed.select(
         *carry,
-        F.col(line_col).alias("_line"),
-        p["bad_number"].alias("_bad"),
-        F.when(three, p["id"]).otherwise(F.lit(SENTINEL_ID)).alias("id"),
-        F.when(three, p["ts"]).otherwise(F.lit(SENTINEL_TS).cast("bigint")).alias("ts"),
-        F.when(three, p["tp"]).otherwise(F.lit(SENTINEL_TP)).alias("tp"),
+        F.when(three, F.col("id")).otherwise(F.lit(SENTINEL_ID)).alias("id"),
+        F.when(three, F.col("ts")).otherwise(F.lit(SENTINEL_TS).cast("bigint")).alias("ts"),
+        F.when(three, F.col("tp")).otherwise(F.lit(SENTINEL_TP)).alias("tp"),
     )
-    df = _guard(df, F.col("_bad"), on_bad_number, F.col("_line"))
-    return df.select(*carry, "id", "ts", "tp")
 
 
 def sensor_line_quarantine(lines: DataFrame, line_col: str = "line", carry: Sequence[str] = ("seq",)) -> DataFrame:
     """Every line that :func:`ingest_readings` rejects: ``(*carry, line, reason)``
     with reason ``field_count`` or ``bad_number``."""
-    p = _reading_parts(F.col(line_col))
     reason = (
-        F.when(~p["three"], F.lit(REASON_FIELD_COUNT))
-        .when(p["bad_number"], F.lit(REASON_BAD_NUMBER))
-    )
-    return (
-        lines.select(*carry, F.col(line_col).alias("line"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        F.when(F.col("_n") != 3, F.lit(REASON_FIELD_COUNT))
+        .when(_bad_reading(), F.lit(REASON_BAD_NUMBER))
     )
+    typed = _typed_readings(lines, line_col, carry)
+    return typed.select(*carry, F.col("_line").alias("line"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # --------------------------------------------------------------------------- behaviour
@@ -129,31 +122,36 @@ def sensor_line_quarantine(lines: DataFrame, line_col: str = "line", carry: Sequ
 BEHAVIOR_COLUMNS = ("user_id", "item_id", "category_id", "behavior", "ts", "date_str")
 
 
-def _behavior_parts(value: Column) -> dict[str, Column]:
-    fields = split_fields(value)
-    user_id = parse_integer(field(fields, 1))
-    item_id = parse_integer(field(fields, 2))
-    category_id = parse_integer(field(fields, 3), "int")
-    ts = parse_integer(field(fields, 5))
-    five = F.size(fields) == 5
-    bad = five & (user_id.isNull() | item_id.isNull() | category_id.isNull() | ts.isNull())
-    return {
-        "five": F.coalesce(five, F.lit(False)),
-        "bad_number": F.coalesce(bad, F.lit(False)),
-        "user_id": user_id,
-        "item_id": item_id,
-        "category_id": category_id,
-        "behavior": field(fields, 4),
-        "ts": ts,
-    }
-
-
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Replace the binary record value by its UTF-8 text (invalid bytes become
     U+FFFD, null stays null)."""
     return records.withColumn(value_col, decode_utf8(F.col(value_col)))
 
 
+def _typed_behavior(records: DataFrame, value_col: str, carry: Sequence[str]) -> DataFrame:
+    """``(*carry, _text, _n, user_id, item_id, category_id, behavior, ts)``:
+    each value decoded and split once, and its fields typed once."""
+    text = evaluate_once(records, list(carry), {"_text": decode_utf8(F.col(value_col))})
+    split = evaluate_once(text, [*carry, "_text"], {"_fields": split_fields(F.col("_text"))})
+    f = F.col("_fields")
+    return evaluate_once(split, [*carry, "_text"], {
+        "_n": F.coalesce(F.size(f), F.lit(-1)),
+        "user_id": parse_integer(field(f, 1)),
+        "item_id": parse_integer(field(f, 2)),
+        "category_id": parse_integer(field(f, 3), "int"),
+        "behavior": field(f, 4),
+        "ts": parse_integer(field(f, 5)),
+    })
+
+
+def _bad_behavior() -> Column:
+    numbers = [F.col(c) for c in ("user_id", "item_id", "category_id", "ts")]
+    missing = numbers[0].isNull()
+    for c in numbers[1:]:
+        missing = missing | c.isNull()
+    return (F.col("_n") == 5) & missing
+
+
 def ingest_user_behavior(
     records: DataFrame,
     value_col: str = "value",
@@ -167,23 +165,10 @@ def ingest_user_behavior(
     ``behavior`` is kept as written and ``date_str`` is ``ts`` formatted
     ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     _check_mode(on_bad_number)
-    text = decode_utf8(F.col(value_col))
-    p = _behavior_parts(text)
-    df = records.select(
-        *carry,
-        text.alias("_text"),
-        p["five"].alias("_five"),
-        p["bad_number"].alias("_bad"),
-        p["user_id"].alias("user_id"),
-        p["item_id"].alias("item_id"),
-        p["category_id"].alias("category_id"),
-        p["behavior"].alias("behavior"),
-        p["ts"].alias("ts"),
-    )
-    df = df.where("_five")
-    df = _guard(df, F.col("_bad"), on_bad_number, F.col("_text"))
-    return df.select(*carry, "user_id", "item_id", "category_id", "behavior", "ts",
-                     utc_date_time(F.col("ts")).alias("date_str"))
+    typed = _typed_behavior(records, value_col, carry).where(F.col("_n") == 5)
+    typed = _guard(typed, _bad_behavior(), on_bad_number, F.col("_text"))
+    return typed.select(*carry, "user_id", "item_id", "category_id", "behavior", "ts",
+                        utc_date_time(F.col("ts")).alias("date_str"))
 
 
 def behavior_line_quarantine(
@@ -194,14 +179,10 @@ def behavior_line_quarantine(
     """Every record that :func:`ingest_user_behavior` rejects:
     ``(*carry, value, reason)`` with the decoded value and reason
     ``null_value``, ``field_count`` or ``bad_number``."""
-    text = decode_utf8(F.col(value_col))
-    p = _behavior_parts(text)
     reason = (
-        F.when(text.isNull(), F.lit(REASON_NULL_VALUE))
-        .when(~p["five"], F.lit(REASON_FIELD_COUNT))
-        .when(p["bad_number"], F.lit(REASON_BAD_NUMBER))
-    )
-    return (
-        records.select(*carry, text.alias("value"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        F.when(F.col("_text").isNull(), F.lit(REASON_NULL_VALUE))
+        .when(F.col("_n") != 5, F.lit(REASON_FIELD_COUNT))
+        .when(_bad_behavior(), F.lit(REASON_BAD_NUMBER))
     )
+    typed = _typed_behavior(records, value_col, carry)
+    return typed.select(*carry, F.col("_text").alias("value"), reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import WHITESPACE_CLASS, split_fields
+from eventlens.functions.parsing import WHITESPACE, split_fields
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scans import Chunking, plan_chunks, running_sum_per_key
 
@@ -22,7 +22,7 @@ def tokenize_words(lines: DataFrame, line_col: str = "line", order_col: str = "s
     place of the token in its line and ``cnt`` 1. Row-local, no shuffle."""
     tokens = lines.select(
         F.col(order_col).alias("seq"),
-        F.posexplode(split_fields(F.col(line_col), WHITESPACE_CLASS)).alias("pos", "word"),
+        F.posexplode(split_fields(F.col(line_col), WHITESPACE)).alias("pos", "word"),
     )
     return tokens.select("seq", F.col("pos").cast("int").alias("pos"), "word", F.lit(1).cast("bigint").alias("cnt"))
 

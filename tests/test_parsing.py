@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.formatting import plain_double, utc_date_time
-from eventlens.functions.parsing import WHITESPACE_CLASS, parse_double, parse_integer, split_fields
+from eventlens.functions.parsing import WHITESPACE, parse_double, parse_integer, split_fields
 
 
 def _one(spark, expr, value, schema):
@@ -43,7 +43,7 @@ def test_split_fields_drops_trailing_empty_fields(spark, line, fields):
     ],
 )
 def test_whitespace_tokens(spark, line, tokens):
-    assert _one(spark, lambda c: split_fields(c, WHITESPACE_CLASS), line, "string") == tokens
+    assert _one(spark, lambda c: split_fields(c, WHITESPACE), line, "string") == tokens
 
 
 @pytest.mark.parametrize(
