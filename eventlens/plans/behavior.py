@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import windows_ended_by
-from eventlens.operators import ingest, lateness, ranking, routing, windowed
+from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routing, windowed
 from eventlens.operators.scans import plan_chunks
 from eventlens.session import new_job_dir
 from eventlens.sources.tables import read_table
@@ -115,3 +115,9 @@ def streamed_item_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     final = parsed.agg(F.max("ts").alias("m")).first()["m"]
     counts = closed_window_counts(parsed, final, strict=True)
     return ranking.window_top_n_report(ranking.window_top_n(counts, 3))
+
+
+def approx_item_top3(spark: SparkSession, base_dir: str, epsilon: float = 0.001) -> DataFrame:
+    """Approximate top 3 items per sliding window, each estimate within
+    ``epsilon`` of the window's views, from bounded per-task summaries."""
+    return heavy_hitters.approx_window_top_n(page_views(spark, base_dir), epsilon=epsilon)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import words
+from eventlens.operators import heavy_hitters, words
 from eventlens.sources.tables import read_table
 
 
@@ -31,3 +31,11 @@ def word_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def frequent_words(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words."""
     return words.top_words(word_totals(spark, base_dir), n)
+
+
+def approx_frequent_words(
+    spark: SparkSession, base_dir: str, share: float = 0.001, epsilon: float = 0.0001
+) -> DataFrame:
+    """Words above ``share`` of all tokens, with counts overestimated by at
+    most ``epsilon`` of all tokens, from bounded per-task summaries."""
+    return heavy_hitters.approx_frequent(tokens(spark, base_dir).select("word"), "word", "string", share, epsilon)

@@ -23,7 +23,6 @@ from eventlens.functions.windows import tumbling_end
 from eventlens.operators import alerts as alert_ops
 from eventlens.operators import ingest, lateness, routing
 from eventlens.operators.scans import plan_chunks
-from eventlens.operators.windowed import min_with_nan
 from eventlens.streaming.batches import BatchOutput, CarriedState, KeyedOutput, run_to_end, start
 
 READING_SCHEMA = "seq bigint, id string, ts bigint, tp double"
@@ -238,3 +237,57 @@ def rise_and_split_job(
         "high": READING_SCHEMA,
         "low": READING_SCHEMA,
     })
+
+
+LIVE_RISE_STATE = "last_tp double, armed_at_ms bigint"
+LIVE_RISE_ALERTS = "id string, armed_at timestamp, alert_at timestamp, message string"
+
+
+def live_rise_alerts(readings: DataFrame, interval: int = 10) -> DataFrame:
+    """The rise alert on the processing-time clock of a running stream: per
+    sensor, a rise arms a timer of ``interval`` seconds of wall-clock time, a
+    fall cancels it, and Spark's processing-time timeout fires it.
+
+    Keyed state per sensor (last value, arming time) lives in the state store
+    and survives restarts from the checkpoint. Each micro-batch's readings of a
+    sensor are applied in ``seq`` order."""
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    interval_ms = interval * 1000
+    prefix, suffix = alert_ops.RISE_MESSAGE_PREFIX, alert_ops.RISE_MESSAGE_SUFFIX
+
+    def alert(sensor: str, armed_ms: int) -> dict:
+        return {"id": sensor, "armed_at": pd.Timestamp(armed_ms, unit="ms", tz="UTC"),
+                "alert_at": pd.Timestamp(armed_ms + interval_ms, unit="ms", tz="UTC"),
+                "message": f"{prefix}{sensor}{suffix}"}
+
+    def step(key, batches, state):
+        (sensor,) = key
+        last_tp, armed = state.get if state.exists else (None, None)
+        out = []
+        if state.hasTimedOut:
+            if armed is not None:
+                out.append(alert(sensor, armed))
+            state.update((last_tp, None))
+        else:
+            now = state.getCurrentProcessingTimeMs()
+            if armed is not None and now > armed + interval_ms:
+                out.append(alert(sensor, armed))
+                armed = None
+            rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+            for tp in rows["tp"]:
+                if last_tp is not None and tp == tp and last_tp == last_tp:
+                    if tp > last_tp and armed is None:
+                        armed = now
+                    elif tp < last_tp:
+                        armed = None
+                last_tp = float(tp)
+            state.update((last_tp, armed))
+            if armed is not None:
+                state.setTimeoutDuration(max(1, armed + interval_ms - now))
+        yield pd.DataFrame(out, columns=["id", "armed_at", "alert_at", "message"])
+
+    return readings.groupBy("id").applyInPandasWithState(
+        step, LIVE_RISE_ALERTS, LIVE_RISE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
