@@ -15,9 +15,10 @@ one task. Both are avoided by cutting the order into contiguous chunks:
    in-chunk result.
 
 The chunk width comes from one small aggregate (min, max and count of the order
-column): ``chunks`` grows with the row count, ``rows_per_chunk`` rows per chunk
-on average and never more than ``max_chunks`` chunks, so the per-chunk summary
-of a global scan has a proven bound and is broadcast.
+column): ``rows_per_chunk`` rows per chunk on average, at least as many chunks
+as the cluster runs tasks at once (so small inputs still use every core) and
+never more than ``max_chunks`` chunks, so the per-chunk summary of a global scan
+has a proven bound and is broadcast.
 
 Every result is exactly that of the unsplit window; ``carry`` arguments seed the
 scan with the state of rows seen before (earlier micro-batches).
@@ -57,15 +58,20 @@ def plan_chunks(
     order_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_chunks: int = MAX_CHUNKS,
+    min_chunks: int | None = None,
 ) -> Chunking:
     """Pick the chunk width for ``order_col`` from its range and row count.
 
-    Runs one aggregate job whose result is a single row."""
+    ``min_chunks`` defaults to the session's default parallelism. Runs one
+    aggregate job whose result is a single row."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
         return Chunking(order_col, 0, 1, 0, None)
-    chunks = max(1, min(max_chunks, math.ceil(n / max(1, rows_per_chunk))))
+    if min_chunks is None:
+        min_chunks = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(min_chunks, math.ceil(n / max(1, rows_per_chunk)))
+    chunks = max(1, min(max_chunks, wanted, n))
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
     return Chunking(order_col, int(lo), width, int(n), int(hi))
 

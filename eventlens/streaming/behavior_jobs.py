@@ -55,13 +55,17 @@ def hot_items_job(
         parsed = ingest.ingest_user_behavior(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=(*RECORD_KEY, "_arrival")
         ).persist()
+        views = None
         try:
             outputs["data"].write(parsed.drop("_arrival"), batch_id)
             before = _max_ts(watermark, batch_id)
             chunking = plan_chunks(parsed, "_arrival")
             marked = lateness.with_watermark(parsed, lateness.ARRIVAL_ORDER, "ts", 0, chunking, _carry(before))
-            views = routing.filter_behavior(marked).withColumn(
-                "_late", windows_ended_by(F.col("watermark"), F.col("ts"), size, slide))
+            views = (
+                routing.filter_behavior(marked)
+                .withColumn("_late", windows_ended_by(F.col("watermark"), F.col("ts"), size, slide))
+                .persist()
+            )
             outputs["late"].write(
                 views.where(F.col("_late") >= 1).select(
                     "partition", "offset", "item_id", "ts", "watermark", F.col("_late").alias("late_windows")),
@@ -88,6 +92,8 @@ def hot_items_job(
             open_counts.after(merged.where(end_ms >= now_ms), batch_id)
         finally:
             parsed.unpersist()
+            if views is not None:
+                views.unpersist()
 
     query = _launch(records, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {

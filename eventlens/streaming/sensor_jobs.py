@@ -129,10 +129,12 @@ def window_min_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = ingest.ingest_readings_sentinel(batch, on_bad_number=on_bad_number).persist()
+        marked = None
         try:
             outputs["input"].write(readings, batch_id)
             before = _max_ts(watermark, batch_id)
-            marked = lateness.with_watermark(readings, ["seq"], "ts", 0, plan_chunks(readings, "seq"), _carry(before))
+            marked = lateness.with_watermark(
+                readings, ["seq"], "ts", 0, plan_chunks(readings, "seq"), _carry(before)).persist()
             ok = lateness.accepted(F.col("ts"), F.col("watermark"), size, allowed_lateness)
             outputs["late"].write(marked.where(~ok).select("seq", "id", "ts", "tp"), batch_id)
             partial = (
@@ -173,6 +175,8 @@ def window_min_job(
             open_windows.after(still_open.drop("_touched"), batch_id)
         finally:
             readings.unpersist()
+            if marked is not None:
+                marked.unpersist()
 
     query = _launch(lines, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {
