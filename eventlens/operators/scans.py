@@ -84,6 +84,25 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*_order(order)) if len(order) > 1 else F.col(order[0])
 
 
+def _is_last(window) -> Column:
+    """True on the last row of its window partition."""
+    return F.lead(F.lit(1)).over(window).isNull()
+
+
+def _join_back(local: DataFrame, summary: DataFrame, on: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Left-join ``summary`` onto ``local`` by null-safe equality of ``on``.
+
+    Null-safe equality keeps rows with a null key whole, and it infers no
+    ``IS NOT NULL`` filter on one side only, so both sides keep the same
+    subtree and Spark reuses the input's shuffle for the summary."""
+    renamed = summary.select(*[F.col(c).alias(f"_on_{c}") for c in on],
+                             *[c for c in summary.columns if c not in on])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    condition = [local[c].eqNullSafe(renamed[f"_on_{c}"]) for c in on]
+    return local.join(renamed, condition, "left").drop(*[f"_on_{c}" for c in on])
+
+
 def running_max_before(
     df: DataFrame,
     order: Sequence[str],
@@ -96,20 +115,25 @@ def running_max_before(
     ``order`` (null for the first row), optionally also over ``carry``, a
     literal or scalar column holding the maximum seen before this input.
 
-    ``order`` must be unique and ``chunking`` monotone in it."""
+    ``order`` must be unique and ``chunking`` monotone in it. The per-chunk
+    maxima are read off the chunk's last row, so the input is shuffled once
+    and both branches reuse that exchange."""
     chunk = "_chunk"
-    with_chunk = df.withColumn(chunk, chunking.chunk())
-    in_chunk = Window.partitionBy(chunk).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_chunk.withColumn("_local_max", F.max(value).over(in_chunk))
+    in_chunk = Window.partitionBy(chunk).orderBy(*_order(order))
+    local = (
+        df.withColumn(chunk, chunking.chunk())
+        .withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_through", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", _is_last(in_chunk))
+    )
     # One row per chunk: at most max_chunks rows, so the join below broadcasts it.
-    per_chunk = with_chunk.groupBy(chunk).agg(F.max(value).alias("_chunk_max"))
     earlier = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_chunk.select(chunk, F.max("_chunk_max").over(earlier).alias("_before"))
-    joined = local.join(F.broadcast(before), chunk, "left")
+    before = local.where("_last").select(chunk, F.max("_through").over(earlier).alias("_before"))
+    joined = _join_back(local, before, [chunk], broadcast=True)
     parts = [F.col("_local_max"), F.col("_before")]
     if carry is not None:
         parts.append(carry)
-    return joined.withColumn(out, F.greatest(*parts)).drop(chunk, "_local_max", "_before")
+    return joined.withColumn(out, F.greatest(*parts)).drop(chunk, "_local_max", "_through", "_last", "_before")
 
 
 def previous_per_key(
@@ -129,26 +153,30 @@ def previous_per_key(
     without putting a hot key into one task."""
     keys = list(keys)
     chunk = "_chunk"
-    with_chunk = df.withColumn(chunk, chunking.chunk())
     in_chunk = Window.partitionBy(*keys, chunk).orderBy(*_order(order))
     local = (
-        with_chunk.withColumn("_local_prev", F.lag(value).over(in_chunk))
+        df.withColumn(chunk, chunking.chunk())
+        .withColumn("_local_prev", F.lag(value).over(in_chunk))
         .withColumn("_first", F.row_number().over(in_chunk) == 1)
+        .withColumn("_last", _is_last(in_chunk))
     )
-    # Last value of each (key, chunk), then the one of the key's previous chunk.
-    last = with_chunk.groupBy(*keys, chunk).agg(F.max_by(value, _order_struct(order)).alias("_last"))
+    # The last value of each (key, chunk), and for each chunk that of the
+    # key's previous chunk.
     over_chunks = Window.partitionBy(*keys).orderBy(chunk)
-    prev_chunk = last.select(*keys, chunk, F.lag("_last").over(over_chunks).alias("_prev_chunk"),
-                             (F.row_number().over(over_chunks) == 1).alias("_first_chunk"))
-    joined = local.join(prev_chunk, [*keys, chunk], "left")
+    prev_chunk = local.where("_last").select(
+        *keys, chunk,
+        F.lag(value).over(over_chunks).alias("_prev_chunk"),
+        (F.row_number().over(over_chunks) == 1).alias("_first_chunk"),
+    )
+    joined = _join_back(local, prev_chunk, [*keys, chunk])
     from_before = F.col("_prev_chunk")
     if carry is not None:
         seed = carry.select(*keys, F.col(value).alias("_carry"))
-        joined = joined.join(seed, keys, "left")
+        joined = _join_back(joined, seed, keys)
         from_before = F.when(F.col("_first_chunk"), F.col("_carry")).otherwise(F.col("_prev_chunk"))
     result = F.when(F.col("_first"), from_before).otherwise(F.col("_local_prev"))
-    drop = [chunk, "_local_prev", "_first", "_prev_chunk", "_first_chunk"] + (["_carry"] if carry is not None else [])
-    return joined.withColumn(out, result).drop(*drop)
+    drop = [chunk, "_local_prev", "_first", "_last", "_prev_chunk", "_first_chunk"]
+    return joined.withColumn(out, result).drop(*drop, *(["_carry"] if carry is not None else []))
 
 
 def running_sum_per_key(
@@ -170,20 +198,22 @@ def running_sum_per_key(
     into one task."""
     keys = list(keys)
     chunk = "_chunk"
-    with_chunk = df.withColumn(chunk, chunking.chunk()).withColumn("_v", value)
-    in_chunk = (
-        Window.partitionBy(*keys, chunk).orderBy(*_order(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_chunk = Window.partitionBy(*keys, chunk).orderBy(*_order(order))
+    local = (
+        df.withColumn(chunk, chunking.chunk())
+        .withColumn("_v", value)
+        .withColumn("_local_sum", F.sum("_v").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", _is_last(in_chunk))
     )
-    local = with_chunk.withColumn("_local_sum", F.sum("_v").over(in_chunk))
-    sums = with_chunk.groupBy(*keys, chunk).agg(F.sum("_v").alias("_chunk_sum"))
+    # A chunk's total is the running sum on its last row.
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    before = sums.select(*keys, chunk, F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_before"))
-    joined = local.join(before, [*keys, chunk], "left")
+    before = local.where("_last").select(
+        *keys, chunk, F.coalesce(F.sum("_local_sum").over(earlier), F.lit(0)).alias("_before"))
+    joined = _join_back(local, before, [*keys, chunk])
     total = F.col("_local_sum") + F.col("_before")
     if carry is not None:
         seed = carry.select(*keys, F.col(carry_col).alias("_carry"))
-        joined = joined.join(seed, keys, "left")
+        joined = _join_back(joined, seed, keys)
         total = total + F.coalesce(F.col("_carry"), F.lit(0))
-    drop = [chunk, "_v", "_local_sum", "_before"] + (["_carry"] if carry is not None else [])
+    drop = [chunk, "_v", "_local_sum", "_last", "_before"] + (["_carry"] if carry is not None else [])
     return joined.withColumn(out, total).drop(*drop)
