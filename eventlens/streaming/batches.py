@@ -139,3 +139,32 @@ def start(
     if name:
         writer = writer.queryName(name)
     return writer.trigger(processingTime=processing_time).start()
+
+
+def labelled_outputs_job(
+    spark: SparkSession,
+    stream: DataFrame,
+    job_dir: str,
+    branches: dict[str, Callable[[DataFrame], DataFrame]],
+    processing_time: str | None = None,
+) -> tuple[dict[str, BatchOutput], StreamingQuery]:
+    """Send several stages derived from one stream to labelled output tables
+    in one query: each micro-batch is read once, cached, and every branch
+    (a stateless ``DataFrame -> DataFrame`` function) writes its rows to the
+    output named by its label. Stateful stages need their own job."""
+    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}") for label in branches}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shared = batch.persist()
+        try:
+            for label, branch in branches.items():
+                outputs[label].write(branch(shared), batch_id)
+        finally:
+            shared.unpersist()
+
+    checkpoint = f"{job_dir}/checkpoint"
+    if processing_time:
+        query = start(stream, handle, checkpoint, processing_time)
+    else:
+        query = run_to_end(stream, handle, checkpoint)
+    return outputs, query

@@ -254,7 +254,9 @@ def live_rise_alerts(readings: DataFrame, interval: int = 10) -> DataFrame:
 
     Keyed state per sensor (last value, arming time) lives in the state store
     and survives restarts from the checkpoint. Each micro-batch's readings of a
-    sensor are applied in ``seq`` order."""
+    sensor are applied in ``seq`` order. Run it with a processing-time
+    trigger: pending processing-time timeouts make Spark schedule batches
+    without data, so an ``availableNow`` run would not end."""
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 

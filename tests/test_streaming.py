@@ -3,13 +3,16 @@ must give the batch result over the whole feed."""
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
 
 from compare import diff, duck
+from eventlens.operators import ingest
 from eventlens.sources.tables import SCHEMAS, stream_folder
 from eventlens.streaming import behavior_jobs, sensor_jobs, word_jobs
+from eventlens.streaming.batches import labelled_outputs_job
 from eventlens.plans import behavior_sql as B
 from eventlens.plans import sensors_sql as S
 from eventlens.plans import words_sql as W
@@ -138,3 +141,44 @@ def test_topic_copy_keeps_every_record(spark, data_root, job_dir):
         for r in source
     )
     assert sorted((r.partition, r.offset, r.value) for r in out) == expected
+
+
+def test_labelled_outputs_read_each_batch_once(spark, data_root, job_dir):
+    replay = Replay(data_root, "sensor_lines", pieces=3, first_round=1)
+    branches = {
+        "readings": lambda batch: ingest.ingest_readings(batch, on_bad_number="drop"),
+        "rejected": lambda batch: ingest.sensor_line_quarantine(batch),
+    }
+    for _ in replay.rounds():
+        outputs, _ = labelled_outputs_job(spark, replay.stream(spark), job_dir, branches)
+    con = duck(replay.base)
+    assert diff(outputs["readings"].read(), con, S.READINGS) == ""
+    assert diff(outputs["rejected"].read(), con, S.REJECTED_LINES) == ""
+
+
+def test_live_rise_alert_fires_after_its_interval(spark, job_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = SCHEMAS["sensor_lines"]
+    # Made-up lines: sensor a rises in the first file; b rises and falls.
+    first = [(1, None, "a,1,1.0"), (2, None, "a,2,2.0"), (3, None, "b,1,1.0"), (4, None, "b,2,2.0"), (5, None, "b,3,0.5")]
+    second = [(6, None, "a,3,2.0"), (7, None, "b,4,0.5")]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(f"{landing}/part-{i}.parquet")
+        os.utime(f"{landing}/part-{i}.parquet", (1_000_000 + i * 10, 1_000_000 + i * 10))
+    readings = ingest.ingest_readings(stream_folder(spark, landing, schema, max_files_per_trigger=1))
+    query = (
+        sensor_jobs.live_rise_alerts(readings, interval=0)
+        .writeStream.format("parquet").option("path", f"{job_dir}/out")
+        .option("checkpointLocation", f"{job_dir}/checkpoint").trigger(processingTime="1 second").start()
+    )
+    try:
+        # Processing-time timeouts keep the query running; stop once both
+        # files have been read and written.
+        deadline = time.time() + 120
+        while time.time() < deadline and sum(p["numInputRows"] for p in query.recentProgress) < 7:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{job_dir}/out").collect()
+    assert [(r.id, r.message) for r in got] == [("a", "传感器:a连续10秒上升")]
+    assert got[0].alert_at >= got[0].armed_at
