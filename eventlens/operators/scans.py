@@ -14,11 +14,15 @@ one task. Both are avoided by cutting the order into contiguous chunks:
 4. the summary of the earlier chunks is joined back and combined with the
    in-chunk result.
 
-The chunk width comes from one small aggregate (min, max and count of the order
-column): ``rows_per_chunk`` rows per chunk on average, at least as many chunks
-as the cluster runs tasks at once (so small inputs still use every core) and
-never more than ``max_chunks`` chunks, so the per-chunk summary of a global scan
-has a proven bound and is broadcast.
+Chunk boundaries come from one small aggregate over the order column: its row
+count, range and an approximate quantile grid. Chunks hold about
+``rows_per_chunk`` rows, at least as many chunks as the cluster runs tasks at once
+(so small inputs still use every core) and fewer than ``max_chunks`` plus the
+quantile grid size, so the per-chunk summary of a global scan has a proven bound
+and is broadcast.
+Boundaries follow the quantiles, so a burst that packs many rows into a narrow
+range of the order is still cut into chunks of similar size; rows are assigned
+to chunks by binary search over the boundaries (Spark ML's ``Bucketizer``).
 
 Every result is exactly that of the unsplit window; ``carry`` arguments seed the
 scan with the state of rows seen before (earlier micro-batches).
@@ -36,21 +40,34 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 # Upper bound on chunks, hence on the rows of a global scan's chunk summary.
 MAX_CHUNKS = 100_000
+# Quantiles computed per plan; finer chunks split each quantile range evenly.
+QUANTILE_GRID = 1024
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Maps an integer order column to contiguous chunks of equal width."""
+    """Maps an order column to contiguous chunks: chunk ``i`` holds the values
+    in ``[splits[i], splits[i + 1])``."""
 
     column: str
-    low: int
-    width: int
+    splits: tuple[float, ...]
     count: int
     high: int | None
 
-    def chunk(self) -> Column:
-        offset = F.col(self.column).cast("decimal(20,0)") - F.lit(self.low).cast("decimal(20,0)")
-        return F.floor(offset / F.lit(self.width)).cast("bigint")
+    @property
+    def chunks(self) -> int:
+        return max(1, len(self.splits) - 1)
+
+    def assign(self, df: DataFrame, out: str) -> DataFrame:
+        """Add the chunk index ``out`` (bigint) to every row of ``df``."""
+        if len(self.splits) < 3:
+            return df.withColumn(out, F.lit(0).cast("bigint"))
+        from pyspark.ml.feature import Bucketizer
+
+        position = f"{out}_position"
+        bucketizer = Bucketizer(splits=list(self.splits), inputCol=position, outputCol=out)
+        placed = bucketizer.transform(df.withColumn(position, F.col(self.column).cast("double")))
+        return placed.withColumn(out, F.col(out).cast("bigint")).drop(position)
 
 
 def plan_chunks(
@@ -60,20 +77,37 @@ def plan_chunks(
     max_chunks: int = MAX_CHUNKS,
     min_chunks: int | None = None,
 ) -> Chunking:
-    """Pick the chunk width for ``order_col`` from its range and row count.
+    """Pick chunk boundaries for ``order_col`` from its row count and
+    approximate quantiles.
 
     ``min_chunks`` defaults to the session's default parallelism. Runs one
-    aggregate job whose result is a single row."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    aggregate job; its result (the quantile grid) has at most
+    ``QUANTILE_GRID`` values."""
+    probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(order_col).alias("lo"),
+        F.max(order_col).alias("hi"),
+        F.percentile_approx(order_col, probs, 10 * QUANTILE_GRID).alias("q"),
+    ).first()
+    n, lo, hi = row["n"], row["lo"], row["hi"]
     if lo is None:
-        return Chunking(order_col, 0, 1, 0, None)
+        return Chunking(order_col, (), 0, None)
     if min_chunks is None:
         min_chunks = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(min_chunks, math.ceil(n / max(1, rows_per_chunk)))
-    chunks = max(1, min(max_chunks, wanted, n))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
-    return Chunking(order_col, int(lo), width, int(n), int(hi))
+    chunks = max(1, min(max_chunks, max(min_chunks, math.ceil(n / max(1, rows_per_chunk))), n))
+    edges = sorted({float(lo), float(hi), *(float(v) for v in row["q"] or [])})
+    if chunks == 1 or len(edges) == 1:
+        return Chunking(order_col, (), int(n), int(hi))
+    ranges = len(edges) - 1
+    step = max(1, ranges // chunks)
+    coarse = edges[::step]
+    if coarse[-1] != edges[-1]:
+        coarse.append(edges[-1])
+    per_range = max(1, math.ceil(chunks / (len(coarse) - 1)))
+    inner = {a + (b - a) * j / per_range for a, b in zip(coarse, coarse[1:]) for j in range(per_range)}
+    splits = (-math.inf, *sorted(inner - {coarse[0]}), math.inf)
+    return Chunking(order_col, splits, int(n), int(hi))
 
 
 def _order(order: Sequence[str]) -> list[Column]:
@@ -121,7 +155,7 @@ def running_max_before(
     chunk = "_chunk"
     in_chunk = Window.partitionBy(chunk).orderBy(*_order(order))
     local = (
-        df.withColumn(chunk, chunking.chunk())
+        chunking.assign(df, chunk)
         .withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_through", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_last", _is_last(in_chunk))
@@ -155,7 +189,7 @@ def previous_per_key(
     chunk = "_chunk"
     in_chunk = Window.partitionBy(*keys, chunk).orderBy(*_order(order))
     local = (
-        df.withColumn(chunk, chunking.chunk())
+        chunking.assign(df, chunk)
         .withColumn("_local_prev", F.lag(value).over(in_chunk))
         .withColumn("_first", F.row_number().over(in_chunk) == 1)
         .withColumn("_last", _is_last(in_chunk))
@@ -200,7 +234,7 @@ def running_sum_per_key(
     chunk = "_chunk"
     in_chunk = Window.partitionBy(*keys, chunk).orderBy(*_order(order))
     local = (
-        df.withColumn(chunk, chunking.chunk())
+        chunking.assign(df, chunk)
         .withColumn("_v", value)
         .withColumn("_local_sum", F.sum("_v").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_last", _is_last(in_chunk))

@@ -43,7 +43,7 @@ def test_split_scans_match_unsplit(spark, data_root):
     readings = _readings(spark, base).cache()
     by_seq = plan_chunks(readings, "seq", rows_per_chunk=37)
     by_ts = plan_chunks(readings, "ts", rows_per_chunk=37)
-    assert by_seq.width > 0 and by_seq.count > 37
+    assert by_seq.chunks > 10 and by_seq.count > 37
     assert diff(alerts.value_jump_alert(readings, chunking=by_seq), con, S.JUMP_ALERTS) == ""
     assert diff(alerts.sustained_rise_alert(readings, chunking=by_ts), con, S.RISE_ALERTS) == ""
     assert diff(lateness.event_time_watermark(readings, chunking=by_seq), con, S.WATERMARKED_READINGS) == ""
