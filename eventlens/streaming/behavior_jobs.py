@@ -55,7 +55,7 @@ def hot_items_job(
         parsed = ingest.ingest_user_behavior(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=(*RECORD_KEY, "_arrival")
         ).persist()
-        views = None
+        views = merged = None
         try:
             outputs["data"].write(parsed.drop("_arrival"), batch_id)
             before = _max_ts(watermark, batch_id)
@@ -76,6 +76,7 @@ def hot_items_job(
             merged = (
                 open_counts.before(batch_id).unionByName(counts)
                 .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
+                .persist()
             )
             after = _advance(spark, watermark, batch_id, before, parsed)
             if after is None:
@@ -92,8 +93,9 @@ def hot_items_job(
             open_counts.after(merged.where(end_ms >= now_ms), batch_id)
         finally:
             parsed.unpersist()
-            if views is not None:
-                views.unpersist()
+            for cached in (views, merged):
+                if cached is not None:
+                    cached.unpersist()
 
     query = _launch(records, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {

@@ -129,7 +129,7 @@ def window_min_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = ingest.ingest_readings_sentinel(batch, on_bad_number=on_bad_number).persist()
-        marked = None
+        marked = merged = None
         try:
             outputs["input"].write(readings, batch_id)
             before = _max_ts(watermark, batch_id)
@@ -159,6 +159,7 @@ def window_min_job(
                     F.max_by("last_ts", "last_seq").alias("last_ts"),
                     F.max("_touched").alias("_touched"),
                 )
+                .persist()
             )
             after = _advance(spark, watermark, batch_id, before, readings)
             if after is not None:
@@ -175,8 +176,9 @@ def window_min_job(
             open_windows.after(still_open.drop("_touched"), batch_id)
         finally:
             readings.unpersist()
-            if marked is not None:
-                marked.unpersist()
+            for cached in (marked, merged):
+                if cached is not None:
+                    cached.unpersist()
 
     query = _launch(lines, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {
