@@ -33,7 +33,8 @@ def threshold_split(readings: DataFrame, value_col: str = "tp", threshold: float
     return readings.withColumn("route", route)
 
 
-def write_routes(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_routes(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the routes in one pass, each to its own output folder under
-    ``path`` (``route=high`` and ``route=low``)."""
+    ``path`` (``route=high`` and ``route=low``). By default ``path`` must not
+    exist yet; pass ``mode="append"`` to add to earlier output."""
     routed.write.mode(mode).partitionBy("route").parquet(path)

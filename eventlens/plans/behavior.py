@@ -15,6 +15,7 @@ from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routin
 from eventlens.operators.scans import plan_chunks
 from eventlens.session import new_job_dir
 from eventlens.sources.tables import read_table
+from eventlens.streaming.batches import BatchOutput
 
 RECORD_KEY = ("partition", "offset")
 
@@ -54,18 +55,28 @@ def item_window_reports(spark: SparkSession, base_dir: str, n: int = 3) -> DataF
     return ranking.window_top_n_report(item_window_top3(spark, base_dir, n))
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write reports keyed by window end; a rerun replaces earlier output."""
-    reports.write.mode("overwrite").parquet(path)
+REPORT_SCHEMA = "window_end bigint, report string"
+
+
+def write_reports(spark: SparkSession, reports: DataFrame, path: str) -> None:
+    """Write reports keyed by window end as a new committed version of the
+    table at ``path``; readers of :func:`read_reports` then see only this
+    run's reports, so a rerun replaces earlier output without deleting it."""
+    BatchOutput(spark, path).write(reports, 0)
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of the latest committed backfill at ``path``."""
+    return BatchOutput(spark, path).read(REPORT_SCHEMA)
 
 
 def backfill_item_reports(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Recompute every window's report over the whole topic history, write
     them to ``out`` (a fresh folder under the shared checkpoint folder by
-    default), replacing what was there, and return the written table."""
+    default) as its latest version, and return the written table."""
     out = out or f"{new_job_dir(spark, 'hot_items_backfill')}/reports"
-    write_reports(item_window_reports(spark, base_dir), out)
-    return spark.read.parquet(out)
+    write_reports(spark, item_window_reports(spark, base_dir), out)
+    return read_reports(spark, out)
 
 
 def category_item_top3(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:

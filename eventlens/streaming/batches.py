@@ -2,32 +2,68 @@
 
 A streaming job here is a file or topic stream whose micro-batches are handled
 by a function of ``(batch_df, batch_id)``. Spark re-runs a batch with the same id
-and the same input after a failure or a restart from the checkpoint, so every
-write below is keyed by the batch id and replaces what an earlier attempt of the
-same batch wrote:
-
-* :class:`BatchOutput` appends each batch's rows as the partition
-  ``batch_id=<id>`` of a Parquet table; a retried batch overwrites its own
-  partition.
+and the same input after a failure or a restart from the checkpoint. Nothing is
+ever overwritten or deleted: every write goes to a fresh attempt folder
+``batch_id=<id>/attempt=<uuid>``, and only after it has completed is a one-row
+commit record appended to ``_commits``. Readers take the latest committed
+attempt of every batch, so a retried batch replaces its earlier attempt and a
+half-written attempt is never seen.
+
+* :class:`BatchOutput` appends each batch's rows to a Parquet table.
 * :class:`KeyedOutput` is an output of revisions: each batch writes the rows it
   revises, and the table's current state is the latest revision per key.
 * :class:`CarriedState` is state handed from one batch to the next (last values
-  per key, open windows, running totals). Batch ``b`` reads what batch ``b - 1``
-  wrote and writes the other of two slots, so a retried batch reads the same
-  state again. Writing the state also cuts the lineage, so it never grows with
-  the number of batches.
+  per key, open windows, running totals). Batch ``b`` reads the committed state
+  of batch ``b - 1``. Writing the state also cuts the lineage, so it never grows
+  with the number of batches.
 
-All folders live under a job folder in the shared checkpoint location.
+Superseded attempts and old state versions stay on disk until a retention job
+removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
+
+_COMMITS = "batch_id bigint, attempt string, committed_ns bigint"
+
+
+class _Attempts:
+    """Write-once folders per batch with a commit log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(folder)
+        record = self.spark.createDataFrame([(batch_id, attempt, time.time_ns())], _COMMITS)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        return folder
+
+    def committed(self) -> DataFrame | None:
+        """``(batch_id, attempt)`` of the latest committed attempt per batch."""
+        try:
+            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+        return commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
+
+    def committed_folder(self, batch_id: int) -> str | None:
+        latest = self.committed()
+        if latest is None:
+            return None
+        row = latest.where(F.col("batch_id") == batch_id).first()
+        return None if row is None else f"{self.path}/batch_id={batch_id}/attempt={row['attempt']}"
 
 
 class BatchOutput:
@@ -36,24 +72,29 @@ class BatchOutput:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._attempts = _Attempts(spark, self.path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self._attempts.write(df, batch_id)
 
     def _revisions(self, schema: str | None) -> DataFrame:
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, batch_id bigint")
-        try:
-            return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-        except AnalysisException:
+        """Rows of the committed attempts, with ``batch_id``."""
+        full = f"{schema}, batch_id bigint, attempt string" if schema else None
+        latest = self._attempts.committed()
+        if latest is None:
             if not schema:
-                raise
-            return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
+                raise FileNotFoundError(f"no committed batch in {self.path}")
+            return self.spark.createDataFrame([], full).drop("attempt")
+        reader = self.spark.read.option("basePath", self.path)
+        if full:
+            reader = reader.schema(full)
+        rows = reader.parquet(f"{self.path}/batch_id=*/attempt=*")
+        # One row per committed batch: small and bounded by the batch count.
+        return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """All rows written so far (without the batch id). Give ``schema`` to
-        read an output that no batch has written yet."""
+        """All committed rows (without the batch id). Give ``schema`` to read
+        an output that no batch has written yet."""
         return self._revisions(schema).drop("batch_id")
 
 
@@ -76,38 +117,40 @@ class KeyedOutput(BatchOutput):
 
 
 class CarriedState:
-    """State passed from each micro-batch to the next, in two slots."""
+    """State passed from each micro-batch to the next."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._attempts = _Attempts(spark, self.path)
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.path}/slot={batch_id % 2}"
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
     def before(self, batch_id: int) -> DataFrame:
         """State as left by batch ``batch_id - 1`` (empty before batch 0)."""
         if batch_id == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(batch_id - 1))
+            return self._empty()
+        folder = self._attempts.committed_folder(batch_id - 1)
+        if folder is None:
+            raise RuntimeError(f"no committed state of batch {batch_id - 1} in {self.path}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def after(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Store the state left by ``batch_id`` and return it read back. A
-        one-row marker records which batch wrote the slot."""
-        df.write.mode("overwrite").parquet(self._slot(batch_id))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.write.mode("overwrite").parquet(f"{self.path}/written_by/slot={batch_id % 2}")
-        return self.spark.read.schema(self.schema).parquet(self._slot(batch_id))
+        """Store the state left by ``batch_id`` and return it read back."""
+        folder = self._attempts.write(df, batch_id)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def latest(self) -> DataFrame:
-        """The state left by the last batch that completed a write."""
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/written_by").collect()
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        last = max(int(r["batch_id"]) for r in marks)
-        return self.spark.read.schema(self.schema).parquet(self._slot(last))
+        """The state left by the last committed batch."""
+        committed = self._attempts.committed()
+        if committed is None:
+            return self._empty()
+        row = committed.agg(F.max("batch_id").alias("b")).first()
+        if row["b"] is None:
+            return self._empty()
+        return self.spark.read.schema(self.schema).parquet(self._attempts.committed_folder(int(row["b"])))
 
 
 def run_to_end(

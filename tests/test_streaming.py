@@ -12,7 +12,7 @@ from compare import diff, duck
 from eventlens.operators import ingest
 from eventlens.sources.tables import SCHEMAS, stream_folder
 from eventlens.streaming import behavior_jobs, sensor_jobs, word_jobs
-from eventlens.streaming.batches import labelled_outputs_job
+from eventlens.streaming.batches import BatchOutput, CarriedState, labelled_outputs_job
 from eventlens.plans import behavior_sql as B
 from eventlens.plans import sensors_sql as S
 from eventlens.plans import words_sql as W
@@ -182,3 +182,19 @@ def test_live_rise_alert_fires_after_its_interval(spark, job_dir):
     got = spark.read.parquet(f"{job_dir}/out").collect()
     assert [(r.id, r.message) for r in got] == [("a", "传感器:a连续10秒上升")]
     assert got[0].alert_at >= got[0].armed_at
+
+
+def test_retried_batch_replaces_its_earlier_attempt(spark, job_dir):
+    first = spark.createDataFrame([(1,)], "x int")
+    retry = spark.createDataFrame([(2,), (3,)], "x int")
+    out = BatchOutput(spark, f"{job_dir}/out")
+    out.write(first, 0)
+    out.write(retry, 0)
+    out.write(first, 1)
+    assert sorted(r.x for r in out.read("x int").collect()) == [1, 2, 3]
+    state = CarriedState(spark, f"{job_dir}/state", "x int")
+    state.after(first, 0)
+    state.after(retry, 0)
+    assert sorted(r.x for r in state.before(1).collect()) == [2, 3]
+    assert sorted(r.x for r in state.latest().collect()) == [2, 3]
+    assert BatchOutput(spark, f"{job_dir}/never").read("x int").count() == 0
