@@ -3,7 +3,7 @@
 Everything here is a plain ``Column`` built from Spark SQL functions, so it runs
 inside whole-stage codegen and never leaves the JVM.
 
-Field splitting follows the classic ``String.split`` contract that the feeds were
+Field splitting follows the classic ``String.split`` rule that the feeds were
 written against: split at every delimiter, then drop trailing empty fields. So
 ``"a,1,2,,"`` has three fields, ``",,"`` has none and the empty line has one
 (the empty string).

@@ -88,6 +88,7 @@ def _views(spark, lines):
     return routing.filter_behavior(ingest.ingest_user_behavior(records, on_bad_number="drop"))
 
 
+# Made-up behaviour values, one per record, in arrival order.
 GOLDEN = [
     "10,1,7,pv,3600", "11,2,7,pv,3601", "11,2,7,pv,3602", "12,3,7,pv,3603", "12,3,7,buy,3604",
     "12,3,7,PV,3605", "too,short", "13,4,7,pv,3899", "13,4,7,pv,3900", "14,4,7,pv,3901", "15,5,7,buy,4201",

@@ -74,6 +74,7 @@ def test_sentinel_and_quarantine_cover_every_line(spark):
 
 
 def _frame(spark, rows):
+    """Readings made up for the tests: (seq, id, ts, tp)."""
     return spark.createDataFrame(rows, "seq bigint, id string, ts bigint, tp double")
 
 
@@ -132,7 +133,7 @@ def test_threshold_split_routes(spark):
     assert got == {1: "high", 2: "low", 3: "low", 4: "low", 5: "high", 6: "low"}
 
 
-def test_late_rows_are_judged_by_earlier_arrivals(spark):
+def test_lateness_follows_earlier_arrivals(spark):
     rows = [(1, "s", 101, 5.0), (2, "s", 115, 6.0), (3, "s", 102, 1.0), (4, "s", 109, 0.0)]
     kept = [r.seq for r in lateness.late_row_drop(_frame(spark, rows)).orderBy("seq").collect()]
     assert kept == [1, 2]
