@@ -32,11 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-_COMMITS = "batch_id bigint, attempt string, committed_ns bigint"
+_COMMIT = "attempt string, committed_ns bigint"
 
 
 class _Attempts:
-    """Write-once folders per batch with a commit log."""
+    """Write-once folders per batch with a commit log partitioned by batch,
+    so finding one batch's committed attempt reads only that batch's
+    records."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,24 +48,31 @@ class _Attempts:
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
         df.write.mode("errorifexists").parquet(folder)
-        record = self.spark.createDataFrame([(batch_id, attempt, time.time_ns())], _COMMITS)
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        record = self.spark.createDataFrame([(attempt, time.time_ns())], _COMMIT)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits/batch_id={batch_id}")
         return folder
 
     def committed(self) -> DataFrame | None:
         """``(batch_id, attempt)`` of the latest committed attempt per batch."""
         try:
-            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
+            commits = (
+                self.spark.read.schema(f"{_COMMIT}, batch_id bigint")
+                .option("basePath", f"{self.path}/_commits")
+                .parquet(f"{self.path}/_commits/batch_id=*")
+            )
         except AnalysisException:
             return None
         return commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
     def committed_folder(self, batch_id: int) -> str | None:
-        latest = self.committed()
-        if latest is None:
+        try:
+            records = self.spark.read.schema(_COMMIT).parquet(f"{self.path}/_commits/batch_id={batch_id}")
+        except AnalysisException:
+            return None
+        row = records.agg(F.max_by("attempt", "committed_ns").alias("attempt")).first()
+        if row is None or row["attempt"] is None:
             return None
-        row = latest.where(F.col("batch_id") == batch_id).first()
-        return None if row is None else f"{self.path}/batch_id={batch_id}/attempt={row['attempt']}"
+        return f"{self.path}/batch_id={batch_id}/attempt={row['attempt']}"
 
 
 class BatchOutput:
