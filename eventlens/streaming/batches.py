@@ -3,11 +3,13 @@
 A streaming job here is a file or topic stream whose micro-batches are handled
 by a function of ``(batch_df, batch_id)``. Spark re-runs a batch with the same id
 and the same input after a failure or a restart from the checkpoint. Nothing is
-ever overwritten or deleted: every write goes to a fresh attempt folder
-``batch_id=<id>/attempt=<uuid>``, and only after it has completed is a one-row
-commit record appended to ``_commits``. Readers take the latest committed
-attempt of every batch, so a retried batch replaces its earlier attempt and a
-half-written attempt is never seen.
+ever overwritten or deleted: each execution of a batch is an *attempt* with a
+fresh id, every output and state write of the attempt goes to its own folder
+``batch_id=<id>/attempt=<attempt>``, and when all of them have completed one
+commit record is appended to the job's :class:`JobLog`. Readers take the latest
+committed attempt of every batch, so a retried batch replaces its earlier
+attempt, all outputs of a batch appear together, and a half-written attempt is
+never seen.
 
 * :class:`BatchOutput` appends each batch's rows to a Parquet table.
 * :class:`KeyedOutput` is an output of revisions: each batch writes the rows it
@@ -35,69 +37,82 @@ from pyspark.sql.streaming import StreamingQuery
 _COMMIT = "attempt string, committed_ns bigint"
 
 
-class _Attempts:
-    """Write-once folders per batch with a commit log partitioned by batch,
-    so finding one batch's committed attempt reads only that batch's
-    records."""
+class JobLog:
+    """Commit records of a job's batches, partitioned by batch id so that
+    finding one batch's committed attempt reads only that batch's records."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> str:
-        attempt = uuid.uuid4().hex
-        folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(folder)
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex
+
+    def commit(self, batch_id: int, attempt: str) -> None:
         record = self.spark.createDataFrame([(attempt, time.time_ns())], _COMMIT)
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits/batch_id={batch_id}")
-        return folder
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def committed(self) -> DataFrame | None:
-        """``(batch_id, attempt)`` of the latest committed attempt per batch."""
+    def committed_attempt(self, batch_id: int) -> str | None:
         try:
-            commits = (
-                self.spark.read.schema(f"{_COMMIT}, batch_id bigint")
-                .option("basePath", f"{self.path}/_commits")
-                .parquet(f"{self.path}/_commits/batch_id=*")
-            )
+            records = self.spark.read.schema(_COMMIT).parquet(f"{self.path}/batch_id={batch_id}")
         except AnalysisException:
             return None
-        return commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
+        row = records.agg(F.max_by("attempt", "committed_ns").alias("attempt")).first()
+        return None if row is None else row["attempt"]
 
-    def committed_folder(self, batch_id: int) -> str | None:
+    def committed(self) -> DataFrame | None:
+        """``(batch_id, attempt)`` of the latest committed attempt per batch."""
         try:
-            records = self.spark.read.schema(_COMMIT).parquet(f"{self.path}/_commits/batch_id={batch_id}")
+            records = (
+                self.spark.read.schema(f"{_COMMIT}, batch_id bigint")
+                .option("basePath", self.path)
+                .parquet(f"{self.path}/batch_id=*")
+            )
         except AnalysisException:
             return None
-        row = records.agg(F.max_by("attempt", "committed_ns").alias("attempt")).first()
-        if row is None or row["attempt"] is None:
-            return None
-        return f"{self.path}/batch_id={batch_id}/attempt={row['attempt']}"
+        return records.groupBy("batch_id").agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
 
 class BatchOutput:
-    """An append-only output table written one micro-batch at a time."""
+    """An append-only output table written one micro-batch at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Writes of a job share the job's ``log`` and are committed together by the
+    job; an output made without a log keeps its own and commits each write."""
+
+    def __init__(self, spark: SparkSession, path: str, log: JobLog | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._attempts = _Attempts(spark, self.path)
+        self._own_log = log is None
+        self.log = log or JobLog(spark, f"{self.path}/_commits")
+
+    def folder(self, batch_id: int, attempt: str) -> str:
+        return f"{self.path}/batch_id={batch_id}/attempt={attempt}"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        self._attempts.write(df, batch_id)
+    def write(self, df: DataFrame, batch_id: int, attempt: str | None = None) -> None:
+        """Write ``df`` as part of ``attempt`` of ``batch_id``. Without an
+        attempt, the write is its own attempt and commits at once."""
+        own = attempt is None
+        attempt = attempt or JobLog.new_attempt()
+        df.write.mode("errorifexists").parquet(self.folder(batch_id, attempt))
+        if own:
+            self.log.commit(batch_id, attempt)
 
     def _revisions(self, schema: str | None) -> DataFrame:
         """Rows of the committed attempts, with ``batch_id``."""
         full = f"{schema}, batch_id bigint, attempt string" if schema else None
-        latest = self._attempts.committed()
-        if latest is None:
+        latest = self.log.committed()
+        try:
+            reader = self.spark.read.option("basePath", self.path)
+            if full:
+                reader = reader.schema(full)
+            rows = reader.parquet(f"{self.path}/batch_id=*/attempt=*") if latest is not None else None
+        except AnalysisException:
+            rows = None
+        if rows is None:
             if not schema:
                 raise FileNotFoundError(f"no committed batch in {self.path}")
             return self.spark.createDataFrame([], full).drop("attempt")
-        reader = self.spark.read.option("basePath", self.path)
-        if full:
-            reader = reader.schema(full)
-        rows = reader.parquet(f"{self.path}/batch_id=*/attempt=*")
         # One row per committed batch: small and bounded by the batch count.
         return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -110,8 +125,8 @@ class BatchOutput:
 class KeyedOutput(BatchOutput):
     """An output keyed by ``keys`` whose rows are revised over time."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], log: JobLog | None = None):
+        super().__init__(spark, path, log)
         self.keys = list(keys)
 
     def read(self, schema: str | None = None) -> DataFrame:
@@ -128,38 +143,50 @@ class KeyedOutput(BatchOutput):
 class CarriedState:
     """State passed from each micro-batch to the next."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, log: JobLog | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._attempts = _Attempts(spark, self.path)
+        self.log = log or JobLog(spark, f"{self.path}/_commits")
+        self._own_log = log is None
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """State as left by batch ``batch_id - 1`` (empty before batch 0)."""
+    def _folder(self, batch_id: int, attempt: str) -> str:
+        return f"{self.path}/batch_id={batch_id}/attempt={attempt}"
+
+    def before(self, batch_id: int, previous_attempt: str | None = None) -> DataFrame:
+        """State as left by batch ``batch_id - 1`` (empty before batch 0).
+        ``previous_attempt`` is that batch's committed attempt when the caller
+        has already looked it up."""
         if batch_id == 0:
             return self._empty()
-        folder = self._attempts.committed_folder(batch_id - 1)
-        if folder is None:
+        attempt = previous_attempt or self.log.committed_attempt(batch_id - 1)
+        if attempt is None:
             raise RuntimeError(f"no committed state of batch {batch_id - 1} in {self.path}")
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def after(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Store the state left by ``batch_id`` and return it read back."""
-        folder = self._attempts.write(df, batch_id)
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1, attempt))
+
+    def after(self, df: DataFrame, batch_id: int, attempt: str | None = None) -> DataFrame:
+        """Store the state left by ``batch_id`` and return it read back.
+        Without an attempt, the write is its own attempt and commits at once."""
+        own = attempt is None
+        attempt = attempt or JobLog.new_attempt()
+        folder = self._folder(batch_id, attempt)
+        df.write.mode("errorifexists").parquet(folder)
+        if own:
+            self.log.commit(batch_id, attempt)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def latest(self) -> DataFrame:
         """The state left by the last committed batch."""
-        committed = self._attempts.committed()
+        committed = self.log.committed()
         if committed is None:
             return self._empty()
-        row = committed.agg(F.max("batch_id").alias("b")).first()
-        if row["b"] is None:
+        row = committed.orderBy(F.col("batch_id").desc()).first()
+        if row is None:
             return self._empty()
-        return self.spark.read.schema(self.schema).parquet(self._attempts.committed_folder(int(row["b"])))
+        return self.spark.read.schema(self.schema).parquet(self._folder(int(row["batch_id"]), row["attempt"]))
 
 
 def run_to_end(
@@ -204,13 +231,16 @@ def labelled_outputs_job(
     in one query: each micro-batch is read once, cached, and every branch
     (a stateless ``DataFrame -> DataFrame`` function) writes its rows to the
     output named by its label. Stateful stages need their own job."""
-    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}") for label in branches}
+    log = JobLog(spark, f"{job_dir}/commits")
+    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}", log) for label in branches}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = log.new_attempt()
         shared = batch.persist()
         try:
             for label, branch in branches.items():
-                outputs[label].write(branch(shared), batch_id)
+                outputs[label].write(branch(shared), batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             shared.unpersist()
 

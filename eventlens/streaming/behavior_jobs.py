@@ -19,8 +19,8 @@ from eventlens.functions.windows import windows_ended_by
 from eventlens.operators import ingest, lateness, ranking, routing, windowed
 from eventlens.operators.scans import plan_chunks
 from eventlens.sources.kafka import string_records
-from eventlens.streaming.batches import BatchOutput, CarriedState
-from eventlens.streaming.sensor_jobs import WATERMARK_STATE, StreamJob, _advance, _carry, _launch, _max_ts
+from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog
+from eventlens.streaming.sensor_jobs import WATERMARK_STATE, StreamJob, _advance, _attempts, _carry, _launch, _max_ts
 
 RECORD_KEY = ("partition", "offset")
 BEHAVIOR_SCHEMA = (
@@ -47,18 +47,20 @@ def hot_items_job(
     the watermark reaches its end), ``result`` (one report per window once the
     watermark passes its end) and ``late`` (page views that missed windows
     already closed, with how many)."""
-    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}") for label in ("data", "agg", "result", "late")}
-    open_counts = CarriedState(spark, f"{job_dir}/state/windows", OPEN_COUNTS)
-    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE)
+    log = JobLog(spark, f"{job_dir}/commits")
+    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}", log) for label in ("data", "agg", "result", "late")}
+    open_counts = CarriedState(spark, f"{job_dir}/state/windows", OPEN_COUNTS, log)
+    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
         parsed = ingest.ingest_user_behavior(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=(*RECORD_KEY, "_arrival")
         ).persist()
         views = merged = None
         try:
-            outputs["data"].write(parsed.drop("_arrival"), batch_id)
-            before = _max_ts(watermark, batch_id)
+            outputs["data"].write(parsed.drop("_arrival"), batch_id, attempt)
+            before = _max_ts(watermark, batch_id, previous)
             chunking = plan_chunks(parsed, "_arrival")
             marked = lateness.with_watermark(parsed, lateness.ARRIVAL_ORDER, "ts", 0, chunking, _carry(before))
             views = (
@@ -70,27 +72,30 @@ def hot_items_job(
                 views.where(F.col("_late") >= 1).select(
                     "partition", "offset", "item_id", "ts", "watermark", F.col("_late").alias("late_windows")),
                 batch_id,
+                attempt,
             )
             counts = windowed.sliding_window_count(views, ["item_id"], size=size, slide=slide,
                                                    first_window=F.col("_late"))
             merged = (
-                open_counts.before(batch_id).unionByName(counts)
+                open_counts.before(batch_id, previous).unionByName(counts)
                 .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
                 .persist()
             )
-            after = _advance(spark, watermark, batch_id, before, parsed)
+            after = _advance(spark, watermark, batch_id, attempt, before, parsed)
             if after is None:
-                open_counts.after(merged, batch_id)
+                open_counts.after(merged, batch_id, attempt)
+                log.commit(batch_id, attempt)
                 return
             end_ms = F.col("window_end")
             prev_ms = None if before is None else F.lit(before * 1000)
             now_ms = F.lit(after * 1000)
             agg_due = (end_ms <= now_ms) & (F.lit(True) if prev_ms is None else end_ms > prev_ms)
             report_due = (end_ms < now_ms) & (F.lit(True) if prev_ms is None else end_ms >= prev_ms)
-            outputs["agg"].write(merged.where(agg_due), batch_id)
+            outputs["agg"].write(merged.where(agg_due), batch_id, attempt)
             ranked = ranking.window_top_n(merged.where(report_due), n)
-            outputs["result"].write(ranking.window_top_n_report(ranked), batch_id)
-            open_counts.after(merged.where(end_ms >= now_ms), batch_id)
+            outputs["result"].write(ranking.window_top_n_report(ranked), batch_id, attempt)
+            open_counts.after(merged.where(end_ms >= now_ms), batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             parsed.unpersist()
             for cached in (views, merged):

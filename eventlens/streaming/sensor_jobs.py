@@ -23,7 +23,7 @@ from eventlens.functions.windows import tumbling_end
 from eventlens.operators import alerts as alert_ops
 from eventlens.operators import ingest, lateness, routing
 from eventlens.operators.scans import plan_chunks
-from eventlens.streaming.batches import BatchOutput, CarriedState, KeyedOutput, run_to_end, start
+from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog, KeyedOutput, run_to_end, start
 
 READING_SCHEMA = "seq bigint, id string, ts bigint, tp double"
 WATERMARK_STATE = "max_ts bigint"
@@ -48,16 +48,24 @@ def _launch(stream: DataFrame, handler, job_dir: str, processing_time: str | Non
     return run_to_end(stream, handler, checkpoint)
 
 
-def _max_ts(watermark: CarriedState, batch_id: int) -> int | None:
-    row = watermark.before(batch_id).first()
+def _attempts(log: JobLog, batch_id: int) -> tuple[str, str | None]:
+    """A fresh attempt id for this batch and the committed attempt of the
+    batch before it (whose state this batch continues)."""
+    previous = log.committed_attempt(batch_id - 1) if batch_id > 0 else None
+    return log.new_attempt(), previous
+
+
+def _max_ts(watermark: CarriedState, batch_id: int, previous: str | None) -> int | None:
+    row = watermark.before(batch_id, previous).first()
     return None if row is None else row["max_ts"]
 
 
-def _advance(spark: SparkSession, watermark: CarriedState, batch_id: int, before: int | None, rows: DataFrame) -> int | None:
+def _advance(spark: SparkSession, watermark: CarriedState, batch_id: int, attempt: str,
+             before: int | None, rows: DataFrame) -> int | None:
     """Store and return the largest event time after this batch."""
     batch_max = rows.agg(F.max("ts").alias("m")).first()["m"]
     after = max((v for v in (before, batch_max) if v is not None), default=None)
-    watermark.after(spark.createDataFrame([(after,)], WATERMARK_STATE), batch_id)
+    watermark.after(spark.createDataFrame([(after,)], WATERMARK_STATE), batch_id, attempt)
     return after
 
 
@@ -75,18 +83,21 @@ def jump_alert_job(
 ) -> StreamJob:
     """Parse readings and alert on jumps of more than ``threshold`` from each
     sensor's previous reading. Outputs: ``data`` (readings) and ``alert``."""
-    outputs = {"data": BatchOutput(spark, f"{job_dir}/data"), "alert": BatchOutput(spark, f"{job_dir}/alert")}
-    last = CarriedState(spark, f"{job_dir}/state/last", "id string, tp double")
+    log = JobLog(spark, f"{job_dir}/commits")
+    outputs = {"data": BatchOutput(spark, f"{job_dir}/data", log), "alert": BatchOutput(spark, f"{job_dir}/alert", log)}
+    last = CarriedState(spark, f"{job_dir}/state/last", "id string, tp double", log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
         readings = ingest.ingest_readings(batch, on_bad_number=on_bad_number).persist()
         try:
-            outputs["data"].write(readings, batch_id)
-            carry = last.before(batch_id)
+            outputs["data"].write(readings, batch_id, attempt)
+            carry = last.before(batch_id, previous)
             found = alert_ops.value_jump_alert(readings, threshold, chunking=plan_chunks(readings, "seq"), carry=carry)
-            outputs["alert"].write(found, batch_id)
+            outputs["alert"].write(found, batch_id, attempt)
             batch_last = readings.groupBy("id").agg(F.max_by("tp", "seq").alias("tp"))
-            last.after(carry.join(batch_last, "id", "left_anti").unionByName(batch_last), batch_id)
+            last.after(carry.join(batch_last, "id", "left_anti").unionByName(batch_last), batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             readings.unpersist()
 
@@ -119,24 +130,26 @@ def window_min_job(
     Outputs: ``input`` (readings), ``window`` (keyed by ``id, window_end``;
     the latest revision is the result) and ``late`` (readings too late for
     their window)."""
+    log = JobLog(spark, f"{job_dir}/commits")
     outputs = {
-        "input": BatchOutput(spark, f"{job_dir}/input"),
-        "window": KeyedOutput(spark, f"{job_dir}/window", ["id", "window_end"]),
-        "late": BatchOutput(spark, f"{job_dir}/late"),
+        "input": BatchOutput(spark, f"{job_dir}/input", log),
+        "window": KeyedOutput(spark, f"{job_dir}/window", ["id", "window_end"], log),
+        "late": BatchOutput(spark, f"{job_dir}/late", log),
     }
-    open_windows = CarriedState(spark, f"{job_dir}/state/windows", WINDOW_STATE)
-    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE)
+    open_windows = CarriedState(spark, f"{job_dir}/state/windows", WINDOW_STATE, log)
+    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
         readings = ingest.ingest_readings_sentinel(batch, on_bad_number=on_bad_number).persist()
         marked = merged = None
         try:
-            outputs["input"].write(readings, batch_id)
-            before = _max_ts(watermark, batch_id)
+            outputs["input"].write(readings, batch_id, attempt)
+            before = _max_ts(watermark, batch_id, previous)
             marked = lateness.with_watermark(
                 readings, ["seq"], "ts", 0, plan_chunks(readings, "seq"), _carry(before)).persist()
             ok = lateness.accepted(F.col("ts"), F.col("watermark"), size, allowed_lateness)
-            outputs["late"].write(marked.where(~ok).select("seq", "id", "ts", "tp"), batch_id)
+            outputs["late"].write(marked.where(~ok).select("seq", "id", "ts", "tp"), batch_id, attempt)
             partial = (
                 marked.where(ok)
                 .groupBy("id", tumbling_end(F.col("ts"), size).alias("window_end"))
@@ -149,7 +162,7 @@ def window_min_job(
                 .withColumn("_touched", F.lit(True))
             )
             merged = (
-                open_windows.before(batch_id).withColumn("_touched", F.lit(False))
+                open_windows.before(batch_id, previous).withColumn("_touched", F.lit(False))
                 .unionByName(partial)
                 .groupBy("id", "window_end")
                 .agg(
@@ -161,7 +174,7 @@ def window_min_job(
                 )
                 .persist()
             )
-            after = _advance(spark, watermark, batch_id, before, readings)
+            after = _advance(spark, watermark, batch_id, attempt, before, readings)
             if after is not None:
                 newly_fired = F.lit(True) if before is None else F.col("window_end") > F.lit(before)
                 fire = (F.col("window_end") <= F.lit(after)) & (newly_fired | F.col("_touched"))
@@ -169,11 +182,12 @@ def window_min_job(
                     "id", "window_end", F.col("last_ts").alias("ts"),
                     F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("tp_min")).alias("tp"),
                 )
-                outputs["window"].write(result, batch_id)
+                outputs["window"].write(result, batch_id, attempt)
                 still_open = merged.where(F.col("window_end") + F.lit(allowed_lateness) > F.lit(after))
             else:
                 still_open = merged
-            open_windows.after(still_open.drop("_touched"), batch_id)
+            open_windows.after(still_open.drop("_touched"), batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             readings.unpersist()
             for cached in (marked, merged):
@@ -204,34 +218,37 @@ def rise_and_split_job(
     the readings before it (watermark with no delay); timers fire once the
     watermark passes their deadline. Outputs: ``alert``, ``high`` and ``low``
     (every reading, late or not, exactly once in one of the two)."""
+    log = JobLog(spark, f"{job_dir}/commits")
     outputs = {
-        "alert": BatchOutput(spark, f"{job_dir}/alert"),
-        "high": BatchOutput(spark, f"{job_dir}/high"),
-        "low": BatchOutput(spark, f"{job_dir}/low"),
+        "alert": BatchOutput(spark, f"{job_dir}/alert", log),
+        "high": BatchOutput(spark, f"{job_dir}/high", log),
+        "low": BatchOutput(spark, f"{job_dir}/low", log),
     }
-    timers = CarriedState(spark, f"{job_dir}/state/timers", alert_ops.RISE_STATE_SCHEMA)
-    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE)
+    timers = CarriedState(spark, f"{job_dir}/state/timers", alert_ops.RISE_STATE_SCHEMA, log)
+    watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
         readings = ingest.ingest_readings(batch, on_bad_number=on_bad_number).persist()
         used = None
         try:
             routed = routing.threshold_split(readings, threshold=threshold)
             for route in (routing.ROUTE_HIGH, routing.ROUTE_LOW):
-                outputs[route].write(routed.where(F.col("route") == route).drop("route"), batch_id)
-            before = _max_ts(watermark, batch_id)
+                outputs[route].write(routed.where(F.col("route") == route).drop("route"), batch_id, attempt)
+            before = _max_ts(watermark, batch_id, previous)
             marked = lateness.with_watermark(readings, ["seq"], "ts", 0, plan_chunks(readings, "seq"), _carry(before))
             used = (
                 marked.where(F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark")))
                 .drop("watermark")
                 .persist()
             )
-            after = _advance(spark, watermark, batch_id, before, readings)
-            carry = timers.before(batch_id)
+            after = _advance(spark, watermark, batch_id, attempt, before, readings)
+            carry = timers.before(batch_id, previous)
             end = F.lit(after).cast("bigint")
             found, state = alert_ops.rise_timers(used, interval, end, chunking=plan_chunks(used, "ts"), carry=carry)
-            outputs["alert"].write(found, batch_id)
-            timers.after(state, batch_id)
+            outputs["alert"].write(found, batch_id, attempt)
+            timers.after(state, batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             readings.unpersist()
             if used is not None:

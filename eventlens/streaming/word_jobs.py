@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators import words
 from eventlens.operators.scans import plan_chunks
-from eventlens.streaming.batches import BatchOutput, CarriedState
-from eventlens.streaming.sensor_jobs import StreamJob, _launch
+from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog
+from eventlens.streaming.sensor_jobs import StreamJob, _attempts, _launch
 
 TOTALS = "word string, total bigint"
 
@@ -51,16 +51,19 @@ def running_word_count_job(
 ) -> StreamJob:
     """Every token with its word's running total, continuing across batches
     and restarts. Output: ``counts`` ``(seq, pos, word, cnt)``."""
-    outputs = {"counts": BatchOutput(spark, f"{job_dir}/counts")}
-    totals = CarriedState(spark, f"{job_dir}/state/totals", TOTALS)
+    log = JobLog(spark, f"{job_dir}/commits")
+    outputs = {"counts": BatchOutput(spark, f"{job_dir}/counts", log)}
+    totals = CarriedState(spark, f"{job_dir}/state/totals", TOTALS, log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
         tokens = words.tokenize_words(batch).persist()
         try:
-            carry = totals.before(batch_id)
+            carry = totals.before(batch_id, previous)
             running = words.word_running_count(tokens, plan_chunks(tokens, "seq"), carry=carry)
-            outputs["counts"].write(running, batch_id)
-            totals.after(_merge_totals(carry, tokens), batch_id)
+            outputs["counts"].write(running, batch_id, attempt)
+            totals.after(_merge_totals(carry, tokens), batch_id, attempt)
+            log.commit(batch_id, attempt)
         finally:
             tokens.unpersist()
 
