@@ -43,8 +43,8 @@ class Replay:
     """A landing folder fed in two rounds: a job runs over the first files,
     stops, and runs again from its checkpoint after the rest arrive."""
 
-    def __init__(self, data_root: str, name: str, pieces: int = 5, first_round: int = 2):
-        self.base = f"{data_root}/sf0.001"
+    def __init__(self, data_root: str, name: str, pieces: int = 5, first_round: int = 2, tables: str = "sf0.001"):
+        self.base = f"{data_root}/{tables}"
         self.name = name
         self.stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         self.landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -67,8 +67,9 @@ def job_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_jump_alert_job(spark, data_root, job_dir):
-    replay = Replay(data_root, "sensor_lines")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_jump_alert_job(spark, data_root, job_dir, tables):
+    replay = Replay(data_root, "sensor_lines", tables=tables)
     for _ in replay.rounds():
         job = sensor_jobs.jump_alert_job(spark, replay.stream(spark), job_dir, on_bad_number="drop")
     con = duck(replay.base)
@@ -76,9 +77,10 @@ def test_jump_alert_job(spark, data_root, job_dir):
     assert diff(job.read("data"), con, S.READINGS) == ""
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("lateness, sql", [(0, S.WINDOW_MINIMUM_ON_TIME), (60, S.WINDOW_MINIMUM_WITH_LATENESS)])
-def test_window_min_job(spark, data_root, job_dir, lateness, sql):
-    replay = Replay(data_root, "sensor_lines", pieces=6, first_round=3)
+def test_window_min_job(spark, data_root, job_dir, lateness, sql, tables):
+    replay = Replay(data_root, "sensor_lines", pieces=6, first_round=3, tables=tables)
     for _ in replay.rounds():
         job = sensor_jobs.window_min_job(spark, replay.stream(spark), job_dir, allowed_lateness=lateness,
                                          on_bad_number="drop")
@@ -119,8 +121,9 @@ def test_line_ingest_restart_repeats_nothing(spark, data_root, job_dir):
     assert diff(out, duck(replay.base), W.LINES) == ""
 
 
-def test_hot_items_job(spark, data_root, job_dir):
-    replay = Replay(data_root, "behavior_log", pieces=5)
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_hot_items_job(spark, data_root, job_dir, tables):
+    replay = Replay(data_root, "behavior_log", pieces=5, tables=tables)
     for _ in replay.rounds():
         job = behavior_jobs.hot_items_job(spark, replay.stream(spark), job_dir)
     con = duck(replay.base)
