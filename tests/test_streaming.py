@@ -91,8 +91,9 @@ def test_window_min_job(spark, data_root, job_dir, lateness, sql, tables):
         assert job.read("late").count() == late
 
 
-def test_rise_and_split_job(spark, data_root, job_dir):
-    replay = Replay(data_root, "sensor_lines", pieces=4)
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_rise_and_split_job(spark, data_root, job_dir, tables):
+    replay = Replay(data_root, "sensor_lines", pieces=4, tables=tables)
     for _ in replay.rounds():
         job = sensor_jobs.rise_and_split_job(spark, replay.stream(spark), job_dir, on_bad_number="drop")
     con = duck(replay.base)
@@ -103,8 +104,9 @@ def test_rise_and_split_job(spark, data_root, job_dir):
     assert diff(job.read("low"), con, low) == ""
 
 
-def test_word_jobs(spark, data_root, job_dir):
-    replay = Replay(data_root, "word_lines")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_word_jobs(spark, data_root, job_dir, tables):
+    replay = Replay(data_root, "word_lines", tables=tables)
     for _ in replay.rounds():
         job = word_jobs.running_word_count_job(spark, replay.stream(spark), f"{job_dir}/running")
         table, _ = word_jobs.word_count_upsert_job(spark, replay.stream(spark), f"{job_dir}/upsert")
