@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,12 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it. An
+    expression named inside a lambda is otherwise computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids that no model may learn labels from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0

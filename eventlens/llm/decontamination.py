@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import broadcast_up_to, cut
+from eventlens.llm.common import broadcast_up_to, cut, let
 
 WINDOW = 8
 MIN_PLAIN_WORDS = 4  # of a window; the others may be slots
@@ -44,9 +44,9 @@ def _is_number(word: Column) -> Column:
 def template_codes(words: Column) -> Column:
     """A number for each word: the mark of a slot's type, or the hash of the word."""
 
-    def code(word: Column, i: Column) -> Column:
+    def code(word: Column, before: Column) -> Column:
         lower = F.lower(word)
-        unit = lower.isin(UNITS) & F.coalesce(_is_number(F.get(words, i - 1)), F.lit(False))
+        unit = lower.isin(UNITS) & F.coalesce(_is_number(before), F.lit(False))
         return (
             F.when(_is_number(word), F.lit(NUMBER).cast("bigint"))
             .when(word.startswith(MARK), F.lit(NAME).cast("bigint"))
@@ -54,12 +54,15 @@ def template_codes(words: Column) -> Column:
             .otherwise(F.xxhash64(lower))
         )
 
-    return F.transform(words, code)
+    return let(words, lambda all_words: F.transform(all_words, lambda word, i: code(word, F.get(all_words, i - 1))))
 
 
 def _windows(codes: Column) -> Column:
-    starts = F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(0), F.size(codes) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(WINDOW)]))
+    def hashed(c: Column) -> Column:
+        starts = F.when(F.size(c) >= WINDOW, F.sequence(F.lit(0), F.size(c) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(c, i + k) for k in range(WINDOW)]))
+
+    return let(codes, hashed)
 
 
 def _is_slot(code: Column) -> Column:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.llm.common import let
+
 
 def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
     """Whether ``limit`` insertions, deletions or replacements of a character turn one
@@ -19,7 +21,6 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
     rest is skipped once it is out of reach.
     """
     width, band = 2 * limit + 1, (1 << 2 * limit + 1) - 1
-    a, b = F.split(longer, ""), F.split(shorter, "")
     state = F.struct(
         F.lit(band >> limit << limit).cast("bigint").alias("up"), F.lit(0).cast("bigint").alias("down"),
         F.lit(0).alias("cost"), F.lit(0).alias("at"),
@@ -28,13 +29,12 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
     def bits(x: Column) -> Column:
         return x.bitwiseAND(F.lit(band).cast("bigint"))
 
-    def column(s: Column, char: Column) -> Column:
+    def column(a: Column, s: Column, char: Column) -> Column:
         same = [
             F.when(F.get(a, s["at"] + (k - limit)) == char, F.lit(1 << k).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
             for k in range(width)
         ]
         equal = reduce(lambda x, y: x + y, same).bitwiseOR(s["down"])
-        # One-element arrays name a value, so that it is computed once.
         diagonal = bits((equal.bitwiseAND(s["up"]) + s["up"]).bitwiseXOR(s["up"]).bitwiseOR(equal))
 
         def moved(d: Column) -> Column:
@@ -48,7 +48,7 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
                 (s["at"] + 1).alias("at"),
             )
 
-        return F.when(s["cost"] > 2 * limit, s).otherwise(F.transform(F.array(diagonal), moved)[0])
+        return F.when(s["cost"] > 2 * limit, s).otherwise(let(diagonal, moved))
 
     def total(s: Column) -> Column:
         gap = F.length(longer) - F.length(shorter)
@@ -59,4 +59,5 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
 
     close = F.length(longer) - F.length(shorter) <= limit
     empty = F.length(shorter) == 0
-    return close & (empty | (F.aggregate(b, state, column, total) <= limit))
+    cost = let(F.split(longer, ""), lambda a: F.aggregate(F.split(shorter, ""), state, lambda s, c: column(a, s, c), total))
+    return close & (empty | (cost <= limit))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import broadcast_up_to, cut, free_names
+from eventlens.llm.common import broadcast_up_to, cut, free_names, let
 from eventlens.llm.edit_distance import within_edits
 
 MIN_LENGTH = 20
@@ -118,10 +118,11 @@ def without_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, max_ed
     removed, its_id, its_key = free_names(docs, "removed", "its_id", "its_key")
     found = repeated_lines(docs, min_length, max_edits).toDF(its_id, its_key, removed)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col(its_id)) & (F.xxhash64(docs["text"]) == F.col(its_key)), "left")
-    lines = F.split(docs["text"], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
-    text = F.when(F.col(removed).isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    )
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col(removed).isNull(), docs["text"]).otherwise(let(F.split(docs["text"], "\n"), rest))
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     return joined.select(*columns, F.coalesce(F.col(removed), F.array().cast("array<int>")).alias(removed))
