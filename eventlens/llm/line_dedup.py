@@ -26,19 +26,20 @@ MAX_BROADCAST_ROWS = 1_000_000  # of a few numbers each
 
 def _lines(docs: DataFrame, min_length: int) -> DataFrame:
     """Every line that is long enough, with the hashes of its normal form."""
-    line = F.lower(F.btrim(F.col("line"), F.lit(" \t\r\f\x0b")))
+    normal = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b")))
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", line)
-        .where(F.length("line") >= min_length)
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(normal).alias("line_no", "line"))
+        .withColumn("size", F.length("line"))
+        .where(F.col("size") >= min_length)
         .withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
     )
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
+def segment_keys(line: Column, size: Column, max_edits: int) -> Column:
     """Hashes of the line's own segments, and of its parts that can equal a segment
-    of a line up to ``max_edits`` shorter. Part and place follow from the length."""
-    size, parts = F.length(line), max_edits + 1
+    of a line up to ``max_edits`` shorter. Part and place follow from ``size``, the
+    number of characters, best given as a column of its own."""
+    parts = max_edits + 1
     keys = []
     for shorter in range(max_edits + 1):
         target = size - shorter
@@ -69,20 +70,25 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, max_edits: int
     repeats = lines.groupBy("h1", "h2").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = repeats.select("h1", "h2", "first")
 
-    keyed = lines.select("h1", F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
+    with_keys = lambda df: df.withColumn("key", F.explode(segment_keys(F.col("line"), F.col("size"), max_edits)))
+    keyed = with_keys(lines).select("h1", "key")
     shared = cut(
         keyed.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("key")
     )
-    concerned = cut(keyed.join(broadcast_up_to(shared, MAX_BROADCAST_ROWS), "key", "left_semi").select("h1").distinct())
+    few = shared.count() <= MAX_BROADCAST_ROWS
+    shared = F.broadcast(shared) if few else shared.hint("merge")
+    if not few:
+        # This join shuffles, so it takes hashes; a line's text isn't sent once per key.
+        concerned = cut(keyed.join(shared, "key", "left_semi").select("h1").distinct())
+        candidates = lines.join(broadcast_up_to(concerned, MAX_BROADCAST_ROWS), "h1", "left_semi")
+    else:
+        candidates = with_keys(lines).join(shared, "key", "left_semi")
     texts = (
-        lines.join(broadcast_up_to(concerned, MAX_BROADCAST_ROWS), "h1", "left_semi")
-        .groupBy("h1", "h2")
-        .agg(F.min(F.struct(here.alias("first"), "line")).alias("found"))
+        candidates.groupBy("h1", "h2")
+        .agg(F.min(F.struct(here.alias("first"), "line", "size")).alias("found"))
         .select("h1", "h2", "found.*")
-        .withColumn("key", F.explode(segment_keys(F.col("line"), max_edits)))
-        .join(broadcast_up_to(shared, MAX_BROADCAST_ROWS), "key", "left_semi")
     )
-    texts = cut(texts)
+    texts = cut(with_keys(texts).join(shared, "key", "left_semi"))
     later, earlier = texts.alias("later"), texts.alias("earlier")
     is_longer = F.length("later.line") >= F.length("earlier.line")
     similar = (
@@ -101,7 +107,7 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, max_edits: int
     )
     going = cut(going)
     return (
-        lines.drop("line").join(broadcast_up_to(going, MAX_BROADCAST_ROWS), ["h1", "h2"])
+        lines.drop("line", "size").join(broadcast_up_to(going, MAX_BROADCAST_ROWS), ["h1", "h2"])
         .where(F.col("first").isNull() | (F.col("first") != here))
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
