@@ -55,7 +55,7 @@ def segment_keys(line: Column, size: Column, max_edits: int) -> Column:
                 at = start + shift
                 fits = (width > 0) & (at >= 0) & (at + width <= size)
                 keys.append(F.when(fits, F.xxhash64(target, F.lit(i), F.substring(line, at + 1, width))))
-    return F.array_compact(F.array_distinct(F.array(*keys)))
+    return F.array_compact(F.array(*keys))
 
 
 def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, max_edits: int = MAX_EDITS) -> DataFrame:

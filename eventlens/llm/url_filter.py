@@ -43,7 +43,7 @@ class Rule:
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for null or without ``://``."""
     pattern = F.lit(r"(?s)^.*?://([^/?#]*)([^?#]*)")
-    part = lambda n: F.coalesce(F.regexp_extract_all(url, pattern, F.lit(n))[0], F.lit(""))
+    part = lambda n: F.coalesce(F.get(F.regexp_extract_all(url, pattern, F.lit(n)), F.lit(0)), F.lit(""))
     return F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), part(2)
 
 
