@@ -6,12 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Format of formatted dates in records and reports.
-DATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from eventlens.functions.windows import floor_div
 
-# Range of epoch seconds that a calendar date can show (years 1 to 9999).
-_MIN_SECONDS = -62135596800
-_MAX_SECONDS = 253402300799
+SECONDS_IN_400_YEARS = 146097 * 86400
 
 
 def plain_double(x: Column) -> Column:
@@ -45,7 +42,15 @@ def plain_double(x: Column) -> Column:
 
 def utc_date_time(seconds: Column) -> Column:
     """Format epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the
-    session time zone. Seconds outside years 1 to 9999 give null."""
-    in_range = seconds.between(_MIN_SECONDS, _MAX_SECONDS)
-    ts = F.timestamp_seconds(F.when(in_range, seconds))
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), DATE_TIME_FORMAT)
+    session time zone. Every 64-bit number has a date: the calendar repeats
+    after 400 years, so only the year differs; years above 9999 have more digits
+    and years before 1 count backwards, as in ``yyyy``."""
+    cycles = floor_div(seconds, SECONDS_IN_400_YEARS)
+    rest = F.pmod(seconds, F.lit(SECONDS_IN_400_YEARS))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(rest, 86400).cast("int"))
+    year = F.year(day) + cycles * 400
+    year = F.when(year > 0, year).otherwise(1 - year).cast("string")
+    two = lambda n: F.lpad(n.cast("string"), 2, "0")
+    date = F.concat_ws("-", F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), two(F.month(day)), two(F.day(day)))
+    time = F.concat_ws(":", two(floor_div(rest % 86400, 3600)), two(floor_div(rest % 3600, 60)), two(rest % 60))
+    return F.when(seconds.isNotNull(), F.concat_ws(" ", date, time))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def floor_div(x: Column, step: int) -> Column:
     """``floor(x / step)`` for a positive integer ``step``, exactly."""
-    multiple = (x - F.pmod(x, F.lit(step))).cast("decimal(20,0)")
-    return (multiple / F.lit(step)).cast("bigint")
+    below_zero = (x < 0) & (x % F.lit(step) != 0)
+    return F.call_function("div", x, F.lit(step)) - F.when(below_zero, 1).otherwise(0)
 
 
 def tumbling_end(ts: Column, size: int) -> Column:

@@ -29,6 +29,10 @@ ROUTE_MAIN = "main"
 ROUTE_LATE = "late"
 
 
+# Seconds on either side of the epoch that fit a timestamp of microseconds.
+MAX_TIMESTAMP_SECONDS = 2**63 // 10**6 - 1
+
+
 def with_watermark(
     rows: DataFrame,
     order: Sequence[str] = ("seq",),
@@ -53,9 +57,10 @@ def with_watermark(
 
 def event_time_watermark(readings: DataFrame, delay: int = 0, chunking: Chunking | None = None) -> DataFrame:
     """Readings in ``seq`` order with ``event_time`` (``ts`` as a timestamp) and
-    the ``watermark`` each one sees on arrival, in epoch seconds."""
+    the ``watermark`` each one sees on arrival, in epoch seconds. ``event_time`` is
+    null where ``ts`` is beyond what a timestamp can hold."""
     marked = with_watermark(readings, ["seq"], "ts", delay, chunking)
-    return marked.select("seq", "id", "ts", "tp", F.timestamp_seconds("ts").alias("event_time"), "watermark")
+    return marked.select("seq", "id", "ts", "tp", F.timestamp_seconds(F.when(F.col("ts").between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.col("ts"))).alias("event_time"), "watermark")
 
 
 def accepted(time_col: Column, watermark: Column, size: int, lateness: int = 0) -> Column:

@@ -50,9 +50,11 @@ def sliding_window_count(
         F.explode(F.sequence(F.col("_pane") + F.col("_skip") + 1, F.col("_pane") + F.lit(k))).alias("_end_pane"),
         "_n",
     )
+    # A time so far off that its window's end in milliseconds is no 64-bit number
+    # (epoch nanoseconds, say) has no window; it must not stop the others.
     return ends.groupBy(*keys, "_end_pane").agg(F.sum("_n").alias("cnt")).select(
-        *keys, (F.col("_end_pane") * F.lit(slide * 1000)).alias("window_end"), "cnt"
-    )
+        *keys, F.try_multiply(F.col("_end_pane"), F.lit(slide * 1000)).alias("window_end"), "cnt"
+    ).where("window_end is not null")
 
 
 def min_with_nan(value: Column) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import windows_ended_by
-from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routing, windowed
+from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routing, visits, windowed
 from eventlens.operators.scans import plan_chunks
-from eventlens.session import new_job_dir
+from eventlens.session import new_job_dir, stored
 from eventlens.sources.tables import read_table
 from eventlens.streaming.batches import BatchOutput
 
@@ -132,3 +132,33 @@ def approx_item_top3(spark: SparkSession, base_dir: str, epsilon: float = 0.001)
     """Approximate top 3 items per sliding window, each estimate within
     ``epsilon`` of the window's views, from bounded per-task summaries."""
     return heavy_hitters.approx_window_top_n(page_views(spark, base_dir), epsilon=epsilon)
+
+
+def stored_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed records, written to a table."""
+    return stored(behavior(spark, base_dir), "behavior")
+
+
+def quarantined_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejected records, written to a quarantine table."""
+    return stored(rejected_records(spark, base_dir), "rejected-records")
+
+
+def stored_late_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The late views, written to a late output."""
+    return stored(late_views(spark, base_dir), "late-views")
+
+
+def hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views, distinct visitors and distinct buyers per hour."""
+    return visits.hourly_traffic(behavior(spark, base_dir))
+
+
+def purchase_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase with the buyer's earlier views of the item."""
+    return visits.purchase_attribution(behavior(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's visits, separated by half an hour without activity."""
+    return visits.user_sessions(behavior(spark, base_dir))

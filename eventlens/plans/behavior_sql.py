@@ -123,3 +123,24 @@ LABELLED_OUTPUT_ROWS = f"""WITH {_PARSED}{_WATERMARKED}, closed AS (
 SELECT 'data' AS label, (SELECT count(*) FROM parsed) AS rows
 UNION ALL SELECT 'agg', (SELECT count(*) FROM accepted WHERE window_end <= (SELECT max(ts) FROM parsed) * 1000)
 UNION ALL SELECT 'result', (SELECT count(DISTINCT window_end) FROM closed)"""
+
+HOURLY_TRAFFIC = f"""WITH {_PARSED}
+SELECT ts - (ts % 3600 + 3600) % 3600 AS hour_start, count(*) FILTER (behavior = 'pv') AS page_views,
+       count(DISTINCT user_id) FILTER (behavior = 'pv') AS visitors,
+       count(DISTINCT user_id) FILTER (behavior = 'buy') AS buyers
+FROM parsed GROUP BY 1"""
+
+PURCHASE_ATTRIBUTION = f"""WITH {_PARSED}
+SELECT b."partition", b."offset", b.user_id, b.item_id, b.ts, count(v.ts) AS views, max(v.ts) AS last_view_ts
+FROM parsed b LEFT JOIN views v ON v.user_id = b.user_id AND v.item_id = b.item_id AND v.ts <= b.ts
+WHERE b.behavior = 'buy' GROUP BY ALL"""
+
+USER_SESSIONS = f"""WITH {_PARSED}, marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM parsed
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(*) FILTER (behavior = 'pv') AS views,
+       count(*) FILTER (behavior = 'buy') AS purchases, count(DISTINCT item_id) AS items
+FROM numbered GROUP BY user_id, session"""

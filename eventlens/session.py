@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on or benefits from.
 RECOMMENDED_CONF = {
@@ -51,3 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/eventlens/{job_name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new table in a folder of its own under the shared folder,
+    with one output per value of ``partition_by``, and return the written table."""
+    path = new_job_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
