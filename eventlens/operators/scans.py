@@ -202,15 +202,15 @@ def previous_per_key(
         F.lag(value).over(over_chunks).alias("_prev_chunk"),
         (F.row_number().over(over_chunks) == 1).alias("_first_chunk"),
     )
-    joined = _join_back(local, prev_chunk, [*keys, chunk])
-    from_before = F.col("_prev_chunk")
     if carry is not None:
-        seed = carry.select(*keys, F.col(value).alias("_carry"))
-        joined = _join_back(joined, seed, keys)
-        from_before = F.when(F.col("_first_chunk"), F.col("_carry")).otherwise(F.col("_prev_chunk"))
-    result = F.when(F.col("_first"), from_before).otherwise(F.col("_local_prev"))
-    drop = [chunk, "_local_prev", "_first", "_last", "_prev_chunk", "_first_chunk"]
-    return joined.withColumn(out, result).drop(*drop, *(["_carry"] if carry is not None else []))
+        # The state joins the summary, which has one row per key and chunk, so that
+        # the rows of a hot key never meet in one task.
+        prev_chunk = _join_back(prev_chunk, carry.select(*keys, F.col(value).alias("_carry")), keys)
+        seeded = F.when(F.col("_first_chunk"), F.col("_carry")).otherwise(F.col("_prev_chunk"))
+        prev_chunk = prev_chunk.withColumn("_prev_chunk", seeded).drop("_carry")
+    joined = _join_back(local, prev_chunk.drop("_first_chunk"), [*keys, chunk])
+    result = F.when(F.col("_first"), F.col("_prev_chunk")).otherwise(F.col("_local_prev"))
+    return joined.withColumn(out, result).drop(chunk, "_local_prev", "_first", "_last", "_prev_chunk")
 
 
 def running_sum_per_key(
@@ -243,11 +243,11 @@ def running_sum_per_key(
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     before = local.where("_last").select(
         *keys, chunk, F.coalesce(F.sum("_local_sum").over(earlier), F.lit(0)).alias("_before"))
+    if carry is not None:
+        # Onto the summary, not the rows: see previous_per_key.
+        before = _join_back(before, carry.select(*keys, F.col(carry_col).alias("_carry")), keys)
+        seeded = F.col("_before") + F.coalesce(F.col("_carry"), F.lit(0))
+        before = before.withColumn("_before", seeded).drop("_carry")
     joined = _join_back(local, before, [*keys, chunk])
     total = F.col("_local_sum") + F.col("_before")
-    if carry is not None:
-        seed = carry.select(*keys, F.col(carry_col).alias("_carry"))
-        joined = _join_back(joined, seed, keys)
-        total = total + F.coalesce(F.col("_carry"), F.lit(0))
-    drop = [chunk, "_v", "_local_sum", "_last", "_before"] + (["_carry"] if carry is not None else [])
-    return joined.withColumn(out, total).drop(*drop)
+    return joined.withColumn(out, total).drop(chunk, "_v", "_local_sum", "_last", "_before")

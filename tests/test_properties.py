@@ -8,8 +8,8 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventlens.operators import alerts
-from eventlens.operators.scans import plan_chunks
+from eventlens.operators import alerts, timers
+from eventlens.operators.scans import plan_chunks, previous_per_key
 from eventlens.sources.lines import text_line_stream
 
 
@@ -70,3 +70,45 @@ def test_text_line_stream_keeps_every_line(spark):
     query.awaitTermination()
     got = sorted(r.value for r in spark.read.parquet(f"{out}/rows").collect())
     assert got == sorted(lines)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 120), st.booleans()), min_size=1, max_size=60),
+    st.lists(st.integers(1, 119), max_size=6, unique=True),
+    st.integers(0, 12),
+)
+def test_chunked_timers_equal_unsplit_timers(events, edges, interval):
+    """Chunk by chunk, with entries taken from the chunks before, as in one go."""
+    run, rises = 0, []
+    for time, new_run in sorted(events):
+        run += new_run
+        rises.append(("s", run, time))
+    whole = list(timers.started((("s", 0, r, t, None) for _, r, t in rises), interval))
+    placed = [("s", sum(e <= t for e in edges), r, t) for _, r, t in rises]
+    first = lambda row: tuple(-1 if v is None else v for v in row[1:])
+    entries = list(timers.chunk_entries(sorted(timers.chunk_exits(placed, interval), key=first)))
+    replay = [(*row, None) for row in placed] + [(k, c, r, None, d) for k, c, r, d in entries if c is not None]
+    assert list(timers.started(sorted(replay, key=first), interval)) == whole
+    assert entries[-1] == ("s", None, *whole[-1][1:])
+
+
+def test_sensor_that_rises_a_million_times(spark):
+    rows = spark.range(1_000_000).selectExpr("id AS seq", "'s' AS id", "id AS ts", "double(id) AS tp")
+    found = alerts.sustained_rise_alert(rows, chunking=plan_chunks(rows, "ts", rows_per_chunk=100_000))
+    got = sorted(r.armed_ts for r in found.select("armed_ts").collect())
+    # The first reading is no rise; a timer runs 10 seconds and the next second starts another.
+    assert got == list(range(1, 999_989, 11))
+
+
+def test_carried_state_leaves_a_hot_key_split(spark):
+    """With state too large to broadcast, no row of the input is exchanged by key alone."""
+    rows = spark.range(1000).selectExpr("id AS seq", "'s' AS id", "double(id) AS tp")
+    carry = spark.createDataFrame([("s", -5.0)], "id string, tp double")
+    chunking = plan_chunks(rows, "seq", rows_per_chunk=100)
+    found = previous_per_key(rows, ["id"], ["seq"], "tp", chunking, "before", carry=carry)
+    assert [r.before for r in found.orderBy("seq").collect()] == [-5.0, *map(float, range(999))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    state = next(i for i, line in enumerate(plan.splitlines()) if "_carry" in line and "Project" in line)
+    joins = [line for line in plan.splitlines()[:state] if "Join" in line]
+    assert any("_chunk" in line for line in joins)
