@@ -213,6 +213,38 @@ def previous_per_key(
     return joined.withColumn(out, result).drop(chunk, "_local_prev", "_first", "_last", "_prev_chunk")
 
 
+def running_max_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    chunking: Chunking,
+    out: str,
+    carry: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out``: the maximum of ``value`` over the rows of the same key strictly
+    earlier in ``order`` (null for a key's first row). ``carry`` holds
+    ``(*keys, value)``, each key's maximum before this input."""
+    keys = list(keys)
+    chunk = "_chunk"
+    in_chunk = Window.partitionBy(*keys, chunk).orderBy(*_order(order))
+    local = (
+        chunking.assign(df, chunk)
+        .withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_through", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", _is_last(in_chunk))
+    )
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    before = local.where("_last").select(*keys, chunk, F.max("_through").over(earlier).alias("_before"))
+    if carry is not None:
+        # Onto the summary, not the rows: see previous_per_key.
+        before = _join_back(before, carry.select(*keys, F.col(value).alias("_carry")), keys)
+        before = before.withColumn("_before", F.greatest("_before", "_carry")).drop("_carry")
+    joined = _join_back(local, before, [*keys, chunk])
+    return joined.withColumn(out, F.greatest("_local_max", "_before")).drop(
+        chunk, "_local_max", "_through", "_last", "_before")
+
+
 def running_sum_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -144,3 +144,26 @@ USER_SESSIONS = f"""WITH {_PARSED}, marked AS (
 SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(*) FILTER (behavior = 'pv') AS views,
        count(*) FILTER (behavior = 'buy') AS purchases, count(DISTINCT item_id) AS items
 FROM numbered GROUP BY user_id, session"""
+
+# Each partition has its own watermark; the slowest one decides what is reported.
+REPORTS_BY_PARTITION = f"""WITH {_PARSED}, watermarked AS (
+  SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM parsed
+), counts AS (
+  SELECT item_id, ({_PANE} + w) * 300000 AS window_end, count(*) AS cnt
+  FROM watermarked, range(1, 13) r(w)
+  WHERE behavior = 'pv' AND (watermark IS NULL OR ({_PANE} + w) * 300 > watermark)
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT window_end, item_id, cnt, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rnk
+  FROM counts
+  WHERE window_end < (SELECT min(m) FROM (SELECT max(ts) AS m FROM parsed GROUP BY "partition")) * 1000
+  QUALIFY rnk <= 3
+)
+{_REPORT.format(src='ranked')}"""
+
+REPORT_CORRECTIONS = f"""WITH {_PARSED}
+SELECT window_end, p.report AS published_report, f.report AS corrected_report
+FROM ({ITEM_WINDOW_REPORTS}) f LEFT JOIN ({STREAMED_ITEM_REPORTS}) p USING (window_end)
+WHERE window_end < (SELECT max(ts) FROM parsed) * 1000 AND f.report IS DISTINCT FROM p.report"""

@@ -130,3 +130,11 @@ STREAMED_RISE_ALERTS = (
 )"""
     + _RISE_ALERTS.format(src="used")
 )
+
+SENSOR_OUTAGES = f"""WITH {_TYPED}, followed AS (
+  SELECT id, ts AS last_ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS resumed_ts
+  FROM (SELECT DISTINCT id, ts FROM readings)
+), measured AS (
+  SELECT *, coalesce(resumed_ts, (SELECT max(ts) FROM readings))::HUGEINT - last_ts AS silent_s FROM followed
+)
+SELECT id, last_ts, resumed_ts, TRY_CAST(silent_s AS BIGINT) AS silent_s FROM measured WHERE measured.silent_s > 10"""

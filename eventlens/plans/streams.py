@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlens.session import new_job_dir
 from eventlens.sources.tables import stream_table
+from eventlens.plans.behavior import behavior
 from eventlens.streaming import behavior_jobs, sensor_jobs, word_jobs
+from eventlens.streaming.batches import KeyedOutput
 
 
 def streamed_lines(spark: SparkSession, base_dir: str, table: str = "word_lines") -> DataFrame:
@@ -52,6 +54,29 @@ def hot_items_output_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def streamed_reports_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hot-items reports with a watermark per topic partition."""
+    job = new_job_dir(spark, "hot_items_by_partition")
+    sending = behavior(spark, base_dir).select("partition").distinct().count()
+    records = stream_table(spark, base_dir, "behavior_log")
+    return behavior_jobs.hot_items_by_partition_job(spark, records, job, sending).read("result")
+
+
+def corrected_item_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the streaming job's reports to a table, correct those that late views
+    have made wrong, and return the corrections."""
+    job = _hot_items(spark, base_dir)
+    reports = KeyedOutput(spark, f"{new_job_dir(spark, 'hot_items_reports')}/reports", ["window_end"])
+    reports.write(job.read("result"), 0)
+    return behavior_jobs.correct_reports(job.read("data"), reports, 1)
+
+
+def streamed_distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed behaviour events without repeats by producers."""
+    job = new_job_dir(spark, "distinct_events")
+    return behavior_jobs.distinct_events_job(spark, stream_table(spark, base_dir, "behavior_log"), job).read("events")
+
+
 def streamed_window_minimum(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming per-sensor 10-second window minimum."""
     job = new_job_dir(spark, "sensor_window_min")

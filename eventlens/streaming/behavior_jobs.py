@@ -12,14 +12,18 @@ boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import windows_ended_by
 from eventlens.operators import ingest, lateness, ranking, routing, windowed
-from eventlens.operators.scans import plan_chunks
+from eventlens.operators.scans import plan_chunks, running_max_per_key
+from eventlens.session import stored
 from eventlens.sources.kafka import string_records
-from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog
+from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog, KeyedOutput
 from eventlens.streaming.sensor_jobs import WATERMARK_STATE, StreamJob, _advance, _attempts, _carry, _launch, _max_ts
 
 RECORD_KEY = ("partition", "offset")
@@ -28,6 +32,9 @@ BEHAVIOR_SCHEMA = (
     "behavior string, ts bigint, date_str string"
 )
 OPEN_COUNTS = "item_id bigint, window_end bigint, cnt bigint"
+REPORT_SCHEMA = "window_end bigint, report string"
+PARTITION_TIMES = "partition int, ts bigint"
+EVENT = ("user_id", "item_id", "category_id", "behavior", "ts")
 
 
 def hot_items_job(
@@ -106,11 +113,118 @@ def hot_items_job(
     return StreamJob(outputs, query, {
         "data": BEHAVIOR_SCHEMA,
         "agg": OPEN_COUNTS,
-        "result": "window_end bigint, report string",
+        "result": REPORT_SCHEMA,
         "late": "partition int, offset bigint, item_id bigint, ts bigint, watermark bigint, late_windows int",
     })
 
 
+def hot_items_by_partition_job(
+    spark: SparkSession,
+    records: DataFrame,
+    job_dir: str,
+    partitions: int,
+    n: int = 3,
+    size: int = windowed.HOUR,
+    slide: int = windowed.FIVE_MINUTES,
+    on_bad_number: str = "drop",
+    processing_time: str | None = None,
+) -> StreamJob:
+    """The hot-items reports for a topic whose partitions are read at different speeds.
+
+    Every partition has its own watermark, the largest event time so far in offset
+    order, and a view counts in the windows that this watermark has not ended. A window
+    is reported once the watermarks of all ``partitions`` partitions are past its end;
+    none can add to it any more, so reports don't depend on which partition was read
+    first. A partition that never sends a valid record must not be counted in
+    ``partitions``, as it would hold back every report. Output: ``result``."""
+    log = JobLog(spark, f"{job_dir}/commits")
+    result = BatchOutput(spark, f"{job_dir}/result", log)
+    open_counts = CarriedState(spark, f"{job_dir}/state/windows", OPEN_COUNTS, log)
+    reached = CarriedState(spark, f"{job_dir}/state/partitions", PARTITION_TIMES, log)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt, previous = _attempts(log, batch_id)
+        parsed = ingest.ingest_user_behavior(batch, on_bad_number=on_bad_number, carry=RECORD_KEY).persist()
+        merged = None
+        try:
+            before = reached.before(batch_id, previous)
+            marked = running_max_per_key(
+                parsed, ["partition"], ["offset"], "ts", plan_chunks(parsed, "offset"), "watermark", before)
+            counts = windowed.sliding_window_count(
+                routing.filter_behavior(marked), ["item_id"], size=size, slide=slide,
+                first_window=windows_ended_by(F.col("watermark"), F.col("ts"), size, slide))
+            merged = (
+                open_counts.before(batch_id, previous).unionByName(counts)
+                .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
+                .persist()
+            )
+            times = before.unionByName(parsed.select("partition", "ts")).groupBy("partition").agg(F.max("ts").alias("ts"))
+            heard = reached.after(times, batch_id, attempt).agg(F.count("ts").alias("n"), F.min("ts").alias("slowest")).first()
+            due = F.lit(False)
+            if heard["n"] >= max(partitions, 1):
+                due = F.col("window_end") < F.lit(heard["slowest"] * 1000)
+            ranked = ranking.window_top_n(merged.where(due), n)
+            result.write(ranking.window_top_n_report(ranked), batch_id, attempt)
+            open_counts.after(merged.where(~due), batch_id, attempt)
+            log.commit(batch_id, attempt)
+        finally:
+            parsed.unpersist()
+            if merged is not None:
+                merged.unpersist()
+
+    query = _launch(records, handle, job_dir, processing_time)
+    return StreamJob({"result": result}, query, {"result": REPORT_SCHEMA})
+
+
+def distinct_events_job(
+    spark: SparkSession,
+    records: DataFrame,
+    job_dir: str,
+    on_bad_number: str = "drop",
+    processing_time: str | None = None,
+) -> StreamJob:
+    """Every event once, however often and however late producers repeat it. Records
+    that agree in all typed fields are one event. Output: ``events``.
+
+    The state holds one entry per event, for good, since a repeat may come at any time;
+    for long-running jobs choose Spark's RocksDB state store. Repeats that lie close
+    together are dropped before the shuffle, so that an event sent a million times
+    doesn't fill one task."""
+    events = BatchOutput(spark, f"{job_dir}/events")
+    parsed = ingest.ingest_user_behavior(records, on_bad_number=on_bad_number).select(*EVENT)
+    new = parsed.mapInArrow(_without_close_repeats, parsed.schema).dropDuplicates()
+    query = _launch(new, events.write, job_dir, processing_time)
+    return StreamJob({"events": events}, query, {
+        "events": "user_id bigint, item_id bigint, category_id int, behavior string, ts bigint"})
+
+
+def _without_close_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch without rows it has twice."""
+    for batch in batches:
+        distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([])
+        yield from distinct.select(batch.schema.names).to_batches()
+
+
+def correct_reports(parsed: DataFrame, reports: KeyedOutput, revision: int, n: int = 3) -> DataFrame:
+    """Correct published hot-items reports that late views have made wrong.
+
+    ``parsed`` holds all records so far and ``reports`` the published reports, keyed by
+    ``window_end``. Windows that ended before the largest event time are counted anew,
+    late views included. Reports that differ are written to ``reports`` as ``revision``
+    (larger than those it has) and returned: ``(window_end, published_report,
+    corrected_report)``, the former null if the window had no report."""
+    latest = parsed.agg(F.max("ts").alias("m")).first()["m"]
+    counts = windowed.sliding_window_count(routing.filter_behavior(parsed), ["item_id"])
+    closed = counts.where(F.col("window_end") < F.lit(None if latest is None else latest * 1000))
+    full = ranking.window_top_n_report(ranking.window_top_n(closed, n)).withColumnRenamed("report", "corrected_report")
+    published = reports.read(REPORT_SCHEMA).withColumnRenamed("report", "published_report")
+    wrong = full.join(published, "window_end", "left").where(
+        ~F.col("published_report").eqNullSafe(F.col("corrected_report")))
+    found = stored(wrong.select("window_end", "published_report", "corrected_report"), "report-corrections")
+    reports.write(found.select("window_end", F.col("corrected_report").alias("report")), revision)
+    return found
+
+
 def topic_copy_job(
     records: DataFrame,
     out: str,
