@@ -102,9 +102,9 @@ def revealing_terms(docs: DataFrame, matches: DataFrame) -> DataFrame:
     near = cut(near)
     if not near.limit(1).count():
         return near.select("term")
-    terms = broadcast_up_to(near.select("term").distinct(), MAX_BROADCAST_TERMS)
+    # Counted before they are joined: a frequent word is one row per task by then.
     every = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    times = every.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("times"))
+    times = every.groupBy("term").agg(F.count(F.lit(1)).alias("times"))
     # information content - mutual information = -log2 P(entity | word)
     left_open = -F.log2(F.least(F.col("together") / F.col("times"), F.lit(1.0)))
     return near.join(times, "term").where(left_open < MAX_BITS_LEFT).select("term").distinct()
