@@ -78,7 +78,7 @@ class BatchOutput:
     """An append-only output table written one micro-batch at a time.
 
     Writes of a job share the job's ``log`` and are committed together by the
-    job; an output made without a log keeps its own and commits each write."""
+    job, which writes every output in every batch, if only without rows; an output made without a log keeps its own and commits each write."""
 
     def __init__(self, spark: SparkSession, path: str, log: JobLog | None = None):
         self.spark = spark
@@ -99,22 +99,19 @@ class BatchOutput:
             self.log.commit(batch_id, attempt)
 
     def _revisions(self, schema: str | None) -> DataFrame:
-        """Rows of the committed attempts, with ``batch_id``."""
+        """Rows of the committed attempts, with ``batch_id``. Only their folders are
+        read, and one that is missing is an error. The list has one entry per batch."""
         full = f"{schema}, batch_id bigint, attempt string" if schema else None
         latest = self.log.committed()
-        try:
-            reader = self.spark.read.option("basePath", self.path)
-            if full:
-                reader = reader.schema(full)
-            rows = reader.parquet(f"{self.path}/batch_id=*/attempt=*") if latest is not None else None
-        except AnalysisException:
-            rows = None
-        if rows is None:
+        folders = [] if latest is None else [self.folder(r["batch_id"], r["attempt"]) for r in latest.collect()]
+        if not folders:
             if not schema:
                 raise FileNotFoundError(f"no committed batch in {self.path}")
             return self.spark.createDataFrame([], full).drop("attempt")
-        # One row per committed batch: small and bounded by the batch count.
-        return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        reader = self.spark.read.option("basePath", self.path)
+        if full:
+            reader = reader.schema(full)
+        return reader.parquet(*folders).drop("attempt")
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All committed rows (without the batch id). Give ``schema`` to read

@@ -90,6 +90,9 @@ def hot_items_job(
             )
             after = _advance(spark, watermark, batch_id, attempt, before, parsed)
             if after is None:
+                # No record has been valid so far, so there are no counts either.
+                outputs["agg"].write(merged, batch_id, attempt)
+                outputs["result"].write(spark.createDataFrame([], REPORT_SCHEMA), batch_id, attempt)
                 open_counts.after(merged, batch_id, attempt)
                 log.commit(batch_id, attempt)
                 return

@@ -175,18 +175,17 @@ def window_min_job(
                 .persist()
             )
             after = _advance(spark, watermark, batch_id, attempt, before, readings)
+            fire, still_open = F.lit(False), F.lit(True)
             if after is not None:
                 newly_fired = F.lit(True) if before is None else F.col("window_end") > F.lit(before)
                 fire = (F.col("window_end") <= F.lit(after)) & (newly_fired | F.col("_touched"))
-                result = merged.where(fire).select(
-                    "id", "window_end", F.col("last_ts").alias("ts"),
-                    F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("tp_min")).alias("tp"),
-                )
-                outputs["window"].write(result, batch_id, attempt)
-                still_open = merged.where(F.col("window_end") + F.lit(allowed_lateness) > F.lit(after))
-            else:
-                still_open = merged
-            open_windows.after(still_open.drop("_touched"), batch_id, attempt)
+                still_open = F.col("window_end") + F.lit(allowed_lateness) > F.lit(after)
+            result = merged.where(fire).select(
+                "id", "window_end", F.col("last_ts").alias("ts"),
+                F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("tp_min")).alias("tp"),
+            )
+            outputs["window"].write(result, batch_id, attempt)
+            open_windows.after(merged.where(still_open).drop("_touched"), batch_id, attempt)
             log.commit(batch_id, attempt)
         finally:
             readings.unpersist()

@@ -7,6 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from compare import diff, duck
 from eventlens.operators import ingest
@@ -203,3 +204,25 @@ def test_retried_batch_replaces_its_earlier_attempt(spark, job_dir):
     assert sorted(r.x for r in state.before(1).collect()) == [2, 3]
     assert sorted(r.x for r in state.latest().collect()) == [2, 3]
     assert BatchOutput(spark, f"{job_dir}/never").read("x int").count() == 0
+
+
+def test_a_committed_batch_without_its_folder_is_an_error(spark, job_dir):
+    out = BatchOutput(spark, f"{job_dir}/out")
+    out.write(spark.createDataFrame([(1,)], "x int"), 0)
+    out.log.commit(1, "lost")
+    with pytest.raises(AnalysisException):
+        out.read("x int")
+
+
+def test_jobs_without_any_valid_record_have_empty_outputs(spark, job_dir):
+    # Made-up feeds in which no line and no record can be parsed.
+    for name, row in (("sensor_lines", (1, None, "a,no time,no value")), ("behavior_log", (None, b"no event", "t", 0, 1, None, 0))):
+        os.makedirs(f"{job_dir}/{name}")
+        spark.createDataFrame([row], SCHEMAS[name]).coalesce(1).write.parquet(f"{job_dir}/{name}/first")
+    lines = stream_folder(spark, f"{job_dir}/sensor_lines/first", SCHEMAS["sensor_lines"])
+    records = stream_folder(spark, f"{job_dir}/behavior_log/first", SCHEMAS["behavior_log"])
+    for job in (
+        sensor_jobs.window_min_job(spark, lines, f"{job_dir}/windows", on_bad_number="drop"),
+        behavior_jobs.hot_items_job(spark, records, f"{job_dir}/items"),
+    ):
+        assert [job.read(label).count() for label in job.outputs] == [0] * len(job.outputs)
