@@ -16,7 +16,7 @@ from eventlens.llm.line_dedup import without_repeated_lines
 from eventlens.llm.mixing import mix
 from eventlens.llm.quality import quality_scores
 from eventlens.llm.queries import MIN_QUALITY, trained_quality
-from eventlens.llm.simhash_dedup import near_duplicates
+from eventlens.llm.simhash_dedup import one_of_each_component
 from eventlens.session import new_job_dir
 
 
@@ -35,20 +35,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id. Rows that
-    repeat an id are copies too; one of them stays. Rows without an id stay if their
-    group has none with one."""
-    firsts, own = free_names(docs, "component_id", "repeat")
-    groups = near_duplicates(docs).select(F.col("component_id").alias(firsts)).distinct()
-    kept = docs.join(groups, docs["doc_id"].eqNullSafe(F.col(firsts)), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Of each group of near copies, the document with the smallest id, or one without
+    an id if none has any. Different texts that share an id, or have none, all stay."""
+    return one_of_each_component(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without a benchmark item."""
-    leaked = free_names(docs, "leaked_id")[0]
-    found = leaked_items(docs, corpus_table(spark, base_dir, "benchmark")).select(F.col("doc_id").alias(leaked)).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col(leaked)), "left_anti")
+    """Documents without a benchmark item. Texts are looked up by their hash, so that a
+    leak takes no other document with it that has the same id, or none either."""
+    leaked = free_names(docs, "leaked_text")[0]
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = leaked_items(texts, corpus_table(spark, base_dir, "benchmark")).select(F.col("doc_id").alias(leaked)).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == F.col(leaked), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import cut
+from eventlens.llm.common import cut, free_names
 from eventlens.llm.components import connected_components
 
 SEED = 42
@@ -239,25 +239,48 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links.unionAll(spread.groupBy("key", "i", "j").applyInPandas(block_links, "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``fingerprint``
-    (16 hexadecimal digits) and ``component_id``, the smallest id that links reach,
-    its own included. Null and empty texts have fingerprint 0 and are linked like any
-    other. Repeated rows give repeated rows; null ids never name a component that has
-    an id. Whole texts are read; other columns are ignored."""
+def _printed(docs: DataFrame, shingle: int, *others: Column) -> DataFrame:
+    """``doc_id``, the fingerprint ``print`` and ``others`` of every row."""
 
     @F.pandas_udf("bigint")
     def printed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t if isinstance(t, str) else None, shingle) for t in texts], dtype="int64")
 
-    rows = cut(docs.select("doc_id", printed("text").alias("print")))
-    own = cut(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    return cut(docs.select("doc_id", printed("text").alias("print"), *others))
+
+
+def _rooted(own: DataFrame, max_bits: int) -> DataFrame:
+    """``own`` (one row per ``print``) with ``root``, which names the component."""
     roots = connected_components(close_links(own.select("print"), max_bits))
-    rooted = own.join(roots, own["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
+    return own.join(roots, own["print"] == roots["node"], "left").select(*[own[c] for c in own.columns], F.coalesce("root", "print").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``fingerprint``
+    (16 hexadecimal digits) and ``component_id``, the smallest id that links reach,
+    its own included. Null and empty texts have fingerprint 0 and are linked like any
+    other. Repeated rows give repeated rows; null ids never name a component that has
+    an id. Whole texts are read; other columns are ignored."""
+    rows = _printed(docs, shingle)
+    rooted = _rooted(cut(rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))), max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(named, "root").select("print", "component_id")
     return rows.join(components, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_component(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and others) with one row left of each component of
+    ``near_duplicates``: the one with the smallest id, or one without an id if none has
+    any. The ids needn't be unique: different texts that share one, or have none, are
+    told apart by their text."""
+    its_id, its_key = free_names(docs, "its_id", "its_key")
+    rows = _printed(docs, shingle, F.xxhash64("text").alias("text_key"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rooted = _rooted(cut(rows.groupBy("print").agg(F.min(row).alias("first"))), max_bits)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias(its_id), F.col("first.text_key").alias(its_key)
+    )
+    same = docs["doc_id"].eqNullSafe(F.col(its_id)) & (F.xxhash64(docs["text"]) == F.col(its_key))
+    return docs.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "text"])
