@@ -3,14 +3,16 @@
 Texts become templates: numbers, names (capitalised words inside a sentence) and
 units after a number are replaced by a mark of their type, other words are lower-cased
 and punctuation is dropped. Runs of ``WINDOW`` template words of the items are joined
-by hash with those of the documents. Where enough of an item is found along one
-alignment, its slots are compared: a value of the item must stand for the same value
-in the document wherever it occurs.
+by hash with those of the documents. An inserted or missing word shifts what follows
+it, so an item may be found in several pieces; those with neighbouring shifts are one
+passage. Where a passage holds enough of an item, its slots are compared, each in its
+own piece: a value of the item must stand for the same value in the document wherever
+it occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import broadcast_up_to, cut, let
@@ -19,6 +21,7 @@ WINDOW = 8
 MIN_PLAIN_WORDS = 4  # of a window; the others may be slots
 MIN_SHARE = 0.3  # of an item's windows
 MIN_AGREEMENT = 0.8  # of its slots
+MAX_SHIFT = 0.5  # of an item's length, from one piece of a passage to the next
 MAX_BROADCAST_WINDOWS = 2_000_000
 UNITS = (
     "mm cm m km in ft yd mi mile miles meter meters metre metres g kg mg lb lbs oz gram grams kilogram kilograms "
@@ -95,14 +98,34 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         broadcast_up_to(wanted, MAX_BROADCAST_WINDOWS), "window"
     )
     pair = ["doc_id", "text_key", "item_id", "item_key"]
-    aligned = (
+    here = F.col("item_id").eqNullSafe(F.col("i")) & (F.col("item_key") == F.col("k"))
+    pieces = (
         met.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("offset"))
-        .agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"))
-        .join(totals.withColumnsRenamed({"item_id": "i", "item_key": "k"}), F.col("item_id").eqNullSafe(F.col("i")) & (F.col("item_key") == F.col("k")))
-        .withColumn("share", F.col("n") / F.col("windows"))
-        .where(F.col("share") >= MIN_SHARE)
-        .drop("i", "k")
+        .agg(F.collect_set("item_at").alias("matched"))
+        .join(totals.withColumnsRenamed({"item_id": "i", "item_key": "k"}), here)
+        .select(
+            *pair, "windows", "offset", "matched",
+            F.struct((-F.size("matched")).alias("rank"), "offset", F.array_min("matched").alias("low"), F.array_max("matched").alias("high")).alias("piece"),
+        )
+    )
+    pieces = cut(pieces)
+    by_offset = Window.partitionBy(*pair).orderBy("offset")
+    jump = F.col("offset") - F.lag("offset").over(by_offset) > (F.col("windows") + WINDOW) * MAX_SHIFT
+    passages = (
+        pieces.withColumn("jump", F.coalesce(jump, F.lit(False)).cast("int"))
+        .withColumn("passage", F.sum("jump").over(by_offset))
+        .groupBy(*pair, "windows", "passage")
+        .agg(F.flatten(F.collect_list("matched")).alias("matched"), F.array_sort(F.collect_list("piece")).alias("pieces"))
+        .where(F.size("pieces") > 1)
+        .select(*pair, "windows", "matched", "pieces")
     )
+    # A piece that is enough by itself also counts alone: its slots needn't agree with its neighbours'.
+    alone = pieces.select(*pair, "windows", "matched", F.array("piece").alias("pieces"))
+    # A changed word breaks all windows around it. What counts is the words that the found
+    # windows cover, as the number of windows that they make in one run.
+    words = F.size(F.array_distinct(F.flatten(F.transform("matched", lambda i: F.sequence(i, i + (WINDOW - 1))))))
+    share = F.least((words - (WINDOW - 1)) / F.col("windows"), F.lit(1.0))
+    aligned = alone.unionByName(passages).withColumn("share", share).drop("matched").where(F.col("share") >= MIN_SHARE)
     aligned = cut(aligned)
     slots = items.select(
         F.col("item_id").alias("i"), F.xxhash64("words").alias("k"), "words",
@@ -115,20 +138,27 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = texts.dropDuplicates(["doc_id", "text_key"]).select(
         F.col("doc_id").alias("d"), F.col("text_key").alias("t"), template_words(F.col("text")).alias("doc_words")
     )
-    inside = F.filter("slots", lambda p: (p >= F.col("low")) & (p < F.col("high") + WINDOW))
-    value = lambda p: F.lower(F.get("words", p))
-    other = lambda p: F.lower(F.get("doc_words", p + F.col("offset")))
-    first = lambda p: F.get("compared", F.array_position(F.transform("compared", value), value(p)).cast("int") - 1)
-    agrees = F.filter("compared", lambda p: other(p).eqNullSafe(other(first(p))))
+    value = lambda words, p: F.lower(F.get(words, p))
+    covering = lambda p: F.filter("pieces", lambda piece: (p >= piece["low"]) & (p < piece["high"] + WINDOW))
+    read_at = lambda p: p + F.get(covering(p), F.lit(0))["offset"]
+    compared = F.transform(
+        F.filter("slots", lambda p: F.size(covering(p)) > 0),
+        lambda p: F.struct(value("words", p).alias("here"), value("doc_words", read_at(p)).alias("there")),
+    )
+
+    def agreement(slots: Column) -> Column:
+        first = lambda slot: F.get(slots, F.array_position(slots["here"], slot["here"]).cast("int") - 1)
+        agrees = F.filter(slots, lambda slot: slot["there"].eqNullSafe(first(slot)["there"]))
+        return F.when(F.size(slots) == 0, 1.0).otherwise(F.size(agrees) / F.size(slots))
+
     return (
-        aligned.join(slots, F.col("item_id").eqNullSafe(F.col("i")) & (F.col("item_key") == F.col("k")))
+        aligned.join(slots, here)
         .join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")))
-        .withColumn("compared", inside)
-        .withColumn("agreement", F.when(F.size("compared") == 0, 1.0).otherwise(F.size(agrees) / F.size("compared")))
+        .withColumn("agreement", let(compared, agreement))
         .where(F.col("agreement") >= MIN_AGREEMENT)
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("share").alias("share"), F.max("agreement").alias("agreement"),
-            F.min(F.col("low") + F.col("offset")).cast("bigint").alias("first_word"),
+            F.min(F.array_min(F.transform("pieces", lambda piece: piece["low"] + piece["offset"]))).cast("bigint").alias("first_word"),
         )
     )

@@ -169,6 +169,25 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert leaked_items(docs.limit(0), bench).count() == leaked_items(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_words_inserted_or_missing(spark):
+    """Made-up items: each change shifts the words after it."""
+    r = random.Random(9)
+    word = lambda: "".join(r.choices("abcdefgh", k=6))
+    words = [word() for _ in range(36)]
+    words[5] = words[20] = words[30] = "12"
+    item = " ".join(words)
+    inserted = " ".join([*words[:12], "well", *words[12:24], "very", "well", *words[24:]])
+    missing = " ".join([*words[:12], *words[13:24], *words[25:]])
+    other = inserted.replace("12", "70")
+    mixed = inserted.replace("12", "70", 1).replace("12", "80", 1)
+    far = " ".join([*words[:9], *[word() for _ in range(300)], *words[27:]])
+    texts = [inserted, missing, f"{word()} {other} {word()}", mixed, far, f"{other} {inserted}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = {r["doc_id"]: r["first_word"] for r in leaked_items(docs, bench).collect()}
+    assert found == {0: 0, 1: 0, 2: 1, 5: 0}
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(6)
     rows = [(i, " ".join(["w"] * r.randint(0, 80)) or None, r.choice(["b", "b", "b", "a", "c", None]), 1) for i in range(3000)]
