@@ -1,8 +1,9 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names (capitalised words inside a sentence) and
-units after a number are replaced by a mark of their type, other words are lower-cased
-and punctuation is dropped. Runs of ``WINDOW`` template words of the items are joined
+Texts become templates: numbers, names and units after a number are replaced by a mark
+of their type, other words are lower-cased and punctuation is dropped. Names are
+capitalised words inside a sentence, and those at its start that aren't common words;
+several in a row are one name. Runs of ``WINDOW`` template words of the items are joined
 by hash with those of the documents. An inserted or missing word shifts what follows
 it, so an item may be found in several pieces; those with neighbouring shifts are one
 passage. Where a passage holds enough of an item, its slots are compared, each in its
@@ -30,29 +31,56 @@ UNITS = (
     "mph kmh degree degrees celsius fahrenheit watt watts volt volts joule joules newton newtons"
 ).split()
 NUMBER, NAME, UNIT = 1, 2, 3
-MARK = "\x01"  # set before names
-WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|{MARK}?\p{{L}}[\p{{L}}\p{{M}}\p{{N}}]*+"
+MAX_COMMON_WORDS = 1000
+MARK = "\x01"  # set before names inside a sentence
+# A name right after another word keeps the space between them.
+WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|(?:(?<=[\p{{L}}\p{{M}}]) {MARK}|{MARK})?\p{{L}}[\p{{L}}\p{{M}}\p{{N}}]*+"
 
 
-def template_words(text: Column) -> Column:
-    """Words and numbers of a text, names with a ``MARK`` before them."""
+def common_words(benchmark: DataFrame) -> list[str]:
+    """The words that the items most often have in lower case."""
+    words = benchmark.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{M}\p{N}])\p{Ll}[\p{L}\p{M}\p{N}]*+"), F.lit(0))).alias("word"))
+    counts = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word")
+    return [r["word"] for r in counts.limit(MAX_COMMON_WORDS).collect()]
+
+
+def _is_marked(word: Column) -> Column:
+    return word < "!"
+
+
+def _starts_as_name(word: Column, common: list[str]) -> Column:
+    """Whether an unmarked word is capitalised and not common."""
+    may_be = (word < "a") | (word > "\x7f")  # spares most words the pattern
+    return may_be & word.rlike(r"^\p{Lu}\p{Ll}") & ~F.lower(word).isin(common)
+
+
+def template_words(text: Column, common: list[str]) -> Column:
+    """Words and numbers of a text, names inside a sentence with a ``MARK`` before
+    them. Of several names in a row only the first is left."""
     inside = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
-    return F.regexp_extract_all(F.regexp_replace(text, inside, MARK), F.lit(WORD), F.lit(0))
+    every = F.regexp_extract_all(F.regexp_replace(text, inside, MARK), F.lit(WORD), F.lit(0))
+
+    def goes_on(word: Column, before: Column) -> Column:
+        return word.startswith(" ") & F.coalesce(_is_marked(before) | _starts_as_name(before, common), F.lit(False))
+
+    return let(every, lambda words: F.filter(words, lambda word, i: ~goes_on(word, F.get(words, i - 1))))
 
 
 def _is_number(word: Column) -> Column:
     return (word >= "0") & (word < ":")
 
 
-def template_codes(words: Column) -> Column:
-    """A number for each word: the mark of a slot's type, or the hash of the word."""
+def template_codes(words: Column, common: list[str] | None) -> Column:
+    """A number for each word: the mark of a slot's type, or the hash of the word.
+    Without ``common``, no word at the start of a sentence is a name."""
 
     def code(word: Column, before: Column) -> Column:
         lower = F.lower(word)
+        is_name = _is_marked(word) if common is None else _is_marked(word) | _starts_as_name(word, common)
         unit = lower.isin(UNITS) & F.coalesce(_is_number(before), F.lit(False))
         return (
             F.when(_is_number(word), F.lit(NUMBER).cast("bigint"))
-            .when(word.startswith(MARK), F.lit(NAME).cast("bigint"))
+            .when(is_name, F.lit(NAME).cast("bigint"))
             .when(unit, F.lit(UNIT).cast("bigint"))
             .otherwise(F.xxhash64(lower))
         )
@@ -80,20 +108,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Clean documents have no row. Null and empty texts match nothing; items below
     ``WINDOW`` words are too short to tell from chance and are left out. Documents or
     items that repeat a row give one row; a null id is an id."""
-    items = benchmark.select("item_id", template_words(F.col("text")).alias("words")).distinct()
-    items = cut(items.withColumn("codes", template_codes(F.col("words"))).where(F.size("codes") >= WINDOW))
-    plain = lambda i: F.size(F.filter(F.slice("codes", i + 1, WINDOW), lambda c: ~_is_slot(c)))
+    common = common_words(benchmark)
+    items = benchmark.select("item_id", template_words(F.col("text"), common).alias("words")).distinct()
+    # A document may have the first word of an item's sentence inside one of its own, in
+    # lower case, so the items are also looked for with those words as they are.
+    items = items.withColumns({"codes": template_codes(F.col("words"), common), "as_words": template_codes(F.col("words"), None)})
+    items = cut(items.where(F.size("codes") >= WINDOW))
+    plain = lambda i: F.size(F.filter(F.slice("read", i + 1, WINDOW), lambda c: ~_is_slot(c)))
     wanted = (
-        items.select("item_id", "codes", F.xxhash64("words").alias("item_key"), F.posexplode(_windows(F.col("codes"))).alias("item_at", "window"))
+        items.select("item_id", F.xxhash64("words").alias("item_key"), F.explode(F.array("codes", "as_words")).alias("read"))
+        .select("*", F.posexplode(_windows(F.col("read"))).alias("item_at", "window"))
         .where(plain(F.col("item_at")) >= MIN_PLAIN_WORDS)
         .select("item_id", "item_key", "item_at", "window")
     )
-    wanted = cut(wanted)
+    wanted = cut(wanted.distinct())
     totals = wanted.groupBy("item_id", "item_key").agg(F.countDistinct("item_at").alias("windows"))
     key = F.xxhash64("text").alias("text_key")
     # The words are made and used up inside one expression: a row that is spread over
     # its windows carries only numbers.
-    read = docs.select("doc_id", key, _windows(template_codes(template_words(F.col("text")))).alias("found"))
+    read = docs.select("doc_id", key, _windows(template_codes(template_words(F.col("text"), common), common)).alias("found"))
     met = read.select("doc_id", "text_key", F.posexplode("found").alias("at", "window")).join(
         broadcast_up_to(wanted, MAX_BROADCAST_WINDOWS), "window"
     )
@@ -136,9 +169,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         suspects, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left_semi"
     )
     texts = texts.dropDuplicates(["doc_id", "text_key"]).select(
-        F.col("doc_id").alias("d"), F.col("text_key").alias("t"), template_words(F.col("text")).alias("doc_words")
+        F.col("doc_id").alias("d"), F.col("text_key").alias("t"), template_words(F.col("text"), common).alias("doc_words")
     )
-    value = lambda words, p: F.lower(F.get(words, p))
+    value = lambda words, p: F.lower(F.btrim(F.get(words, p), F.lit(f" {MARK}")))
     covering = lambda p: F.filter("pieces", lambda piece: (p >= piece["low"]) & (p < piece["high"] + WINDOW))
     read_at = lambda p: p + F.get(covering(p), F.lit(0))["offset"]
     compared = F.transform(

@@ -188,6 +188,21 @@ def test_leaks_with_words_inserted_or_missing(spark):
     assert found == {0: 0, 1: 0, 2: 1, 5: 0}
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    """Made-up questions: every sentence begins with the name."""
+    item = (
+        "Tom has twelve red apples in the basket. Tom gives seven of them to neighbours. "
+        "The rest goes home. Tom counts how many are left today."
+    )
+    longer = item.replace("Tom", "Anna Bell")
+    mixed = item.replace("Tom", "Anna", 1).replace("Tom", "Eve", 1).replace("Tom", "Kim", 1)
+    joined = item.replace(". The rest", ", and the rest").replace("Tom", "Zoe")
+    texts = [item.replace("Tom", "Anna"), f"So. {longer} Yes.", mixed, joined, "Anna has twelve red apples. The rest goes home today."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert {r["doc_id"] for r in leaked_items(docs, bench).collect()} == {0, 1, 3}
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(6)
     rows = [(i, " ".join(["w"] * r.randint(0, 80)) or None, r.choice(["b", "b", "b", "a", "c", None]), 1) for i in range(3000)]
