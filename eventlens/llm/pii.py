@@ -31,7 +31,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 SIGNS = {"email": "@", "phone": "+"}  # without it there is nothing to look for
-TERM = r"[\p{L}\p{N}]{4,}+"
+WORD = r"[\p{L}\p{N}]++"
+# Words in lower case have four letters at least; names, numbers and words of scripts without case any.
+TERM = r"[\p{L}\p{N}]{4,}+|(?<![\p{L}\p{N}])(?!\p{Ll}++(?!\p{N}|\p{L}))[\p{L}\p{N}]{1,3}+"
 REACH = 60  # characters on each side that count as near
 MIN_CONTEXTS = 3
 MAX_BITS_LEFT = 1.0
@@ -88,26 +90,39 @@ def _placed(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return rows.select("t1", "t2", "kind", "part.*", end.alias("end")).withColumn("start", F.col("end") - F.length("match"))
 
 
-def revealing_terms(docs: DataFrame, matches: DataFrame) -> DataFrame:
+def _words(text: Column, pattern: str) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.lower))
+
+
+def revealing_terms(keyed: DataFrame, matches: DataFrame) -> DataFrame:
     """Words (``term``, lower-cased) near the entities in ``matches`` that disclose one.
 
-    ``P(entity | word)`` is the share of the word's occurrences in the corpus that lie
-    near the entity, each different surrounding counted once; it must rest on
-    ``MIN_CONTEXTS`` of them, so that a text and its copies reveal nothing."""
+    ``P(entity | word)`` is the share of the documents with the word that have it near
+    the entity. Copies count on both sides, and words inside an address on neither. It
+    must rest on ``MIN_CONTEXTS`` different surroundings, so that a text and its copies
+    reveal nothing."""
     near = matches.select(
-        F.xxhash64("kind", F.lower("match")).alias("entity"), F.xxhash64("before", "after").alias("context"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(TERM), F.lit(0)))).alias("term"),
+        "t1", "t2", F.xxhash64("kind", F.lower("match")).alias("entity"), F.xxhash64("before", "after").alias("context"),
+        F.explode(_words(F.concat_ws(" ", "before", "after"), TERM)).alias("term"),
+    )
+    often = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
+    often = cut(often.select("entity", "term"))
+    if not often.limit(1).count():
+        return often.select("term")
+    copies = keyed.groupBy("t1", "t2").agg(F.count(F.lit(1)).alias("copies"))
+    together = (
+        near.join(often, ["entity", "term"], "left_semi").select("entity", "term", "t1", "t2").distinct()
+        .join(copies, ["t1", "t2"]).groupBy("entity", "term").agg(F.sum("copies").alias("together"))
     )
-    near = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    near = cut(near)
-    if not near.limit(1).count():
-        return near.select("term")
     # Counted before they are joined: a frequent word is one row per task by then.
-    every = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    times = every.groupBy("term").agg(F.count(F.lit(1)).alias("times"))
+    outside = F.col("text")
+    for kind, sign in SIGNS.items():
+        outside = F.when(F.contains(F.col("text"), F.lit(sign)), F.regexp_replace(outside, PATTERNS[kind], " ")).otherwise(outside)
+    times = keyed.select(F.explode(_words(outside, WORD)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("times"))
     # information content - mutual information = -log2 P(entity | word)
     left_open = -F.log2(F.least(F.col("together") / F.col("times"), F.lit(1.0)))
-    return near.join(times, "term").where(left_open < MAX_BITS_LEFT).select("term").distinct()
+    return together.join(times, "term").where(left_open < MAX_BITS_LEFT).select("term").distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -119,10 +134,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", *[c.alias(n) for n, c in _text_keys(F.col("text")).items()])
     matches = cut(_placed(keyed, PATTERNS).where(_holds(F.col("kind"), F.col("match"))))
     spans = matches.select("t1", "t2", "kind", "start", "end", F.format_string("[%s]", "kind").alias("mark"))
-    terms = cut(revealing_terms(docs, matches))
+    terms = cut(revealing_terms(keyed, matches))
     if terms.limit(1).count():
         known = broadcast_up_to(terms, MAX_BROADCAST_TERMS)
-        words = keyed.select("t1", "t2", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+        words = keyed.select("t1", "t2", F.explode(_words(F.col("text"), TERM)).alias("term"))
         holding = cut(words.join(known, "term", "left_semi").select("t1", "t2").distinct())
         texts = keyed.join(broadcast_up_to(holding, MAX_BROADCAST_TERMS), ["t1", "t2"], "left_semi")
         found = _placed(texts, {"term": TERM}).withColumn("term", F.lower("match")).join(known, "term", "left_semi")

@@ -157,6 +157,18 @@ def test_terms_that_reveal_an_entity_go_with_it(spark):
     assert rows[4] == "the [name] was about" and rows[5] == texts[5]
 
 
+def test_revealing_names_in_copies_in_the_address_and_short_ones(spark):
+    """Made-up people and addresses."""
+    days = ("monday", "tuesday", "friday", "sunday")
+    texts = [f"on {d} Ottoline wrote to jo@mail.example again" for d in days] + ["on monday Ottoline wrote to jo@mail.example again"] * 5
+    texts += [f"on {d} Miller wrote to miller@mail.example again" for d in days] + ["again miller@mail.example wrote"] * 9
+    texts += [f"on {d} Kim wrote to k.l@mail.example again" for d in days]
+    texts += [f"on {d} she wrote to them again, {n}" for d in days for n in range(20)]
+    rows = {r["doc_id"]: r["text"] for r in sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert rows[0] == rows[9] == rows[22] == "on monday [name] wrote to [email] again"
+    assert rows[26] == texts[26]
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "In the old town Alice has 12 apples and gives 5 kg of them to Bob before Alice walks home with the rest of her 12 apples today."
     other = item.replace("Alice", "Carol").replace("12", "30").replace("Bob", "Dan").replace("kg", "lb")
