@@ -6,6 +6,8 @@ Each function takes ``(spark, base_dir)``; the folder holds ``documents``, ``lab
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from eventlens.llm.decontamination import leaked_items
 from eventlens.llm.exact_dedup import exact_duplicates
 from eventlens.llm.html_extraction import extract_main_text
 from eventlens.llm.language_id import labelled_sample, predict_languages
+from eventlens.llm.lexical_search import ranked_search
 from eventlens.llm.line_dedup import without_repeated_lines
+from eventlens.llm.merkle_manifest import RECORD, folded, merkle_manifest, record_digest, siblings
 from eventlens.llm.mixing import mixed_copies
+from eventlens.llm.neighbour_graph import nearest_vectors
 from eventlens.llm.pii import PATTERNS, personal_data
 from eventlens.llm.quality import ByteNetwork, quality_scores, train_on
 from eventlens.llm.simhash_dedup import near_duplicates
@@ -101,3 +106,27 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near copies."""
     return near_duplicates(corpus_table(spark, base_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in the corpus' hash tree, and a check against the root. A
+    fifth of the documents are checked with their text in lower case, as a trial: those
+    must fail if that changes the text."""
+    docs = corpus_table(spark, base_dir, "documents")
+    lower = F.translate("text", ascii_uppercase, ascii_uppercase.lower())
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower).otherwise(F.col("text"))
+    docs = docs.withColumn("checked_leaf", record_digest([text if c == "text" else F.col(c) for c in RECORD]))
+    return merkle_manifest(docs, keep=["checked_leaf"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings(F.col("path")), ""), 256).alias("proof_sha256"),
+        folded(F.col("checked_leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    return nearest_vectors(corpus_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
