@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.windows import floor_div
 
 SECONDS_IN_400_YEARS = 146097 * 86400
+YEAR_1, YEAR_10000 = -62135596800, 253402300800  # their first seconds
 
 
 def plain_double(x: Column) -> Column:
@@ -42,15 +43,14 @@ def plain_double(x: Column) -> Column:
 
 def utc_date_time(seconds: Column) -> Column:
     """Format epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the
-    session time zone. Every 64-bit number has a date: the calendar repeats
-    after 400 years, so only the year differs; years above 9999 have more digits
-    and years before 1 count backwards, as in ``yyyy``."""
-    cycles = floor_div(seconds, SECONDS_IN_400_YEARS)
-    rest = F.pmod(seconds, F.lit(SECONDS_IN_400_YEARS))
-    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(rest, 86400).cast("int"))
-    year = F.year(day) + cycles * 400
-    year = F.when(year > 0, year).otherwise(1 - year).cast("string")
-    two = lambda n: F.lpad(n.cast("string"), 2, "0")
-    date = F.concat_ws("-", F.when(F.length(year) < 4, F.lpad(year, 4, "0")).otherwise(year), two(F.month(day)), two(F.day(day)))
-    time = F.concat_ws(":", two(floor_div(rest % 86400, 3600)), two(floor_div(rest % 3600, 60)), two(rest % 60))
-    return F.when(seconds.isNotNull(), F.concat_ws(" ", date, time))
+    session time zone. Every 64-bit number has a date; years above 9999 have more
+    digits and years before 1 count backwards, as in ``yyyy``."""
+    usual = seconds.between(YEAR_1, YEAR_10000 - 1)
+    # The calendar repeats after 400 years, so a far date differs from a usual one by its
+    # year only. A time without a zone is written as it stands, whatever the session's.
+    known = F.when(usual, seconds).otherwise(F.pmod(seconds, F.lit(SECONDS_IN_400_YEARS)))
+    text = (F.lit("1970-01-01").cast("timestamp_ntz") + known * F.expr("interval 1 second")).cast("string")
+    year = F.substring(text, 1, 4).cast("bigint") + floor_div(seconds, SECONDS_IN_400_YEARS) * 400
+    digits = F.when(year > 0, year).otherwise(1 - year).cast("string")
+    far = F.concat(F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), F.lit("0")), F.substring(text, 5, 15))
+    return F.when(usual, text).when(seconds.isNotNull(), far)

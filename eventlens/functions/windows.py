@@ -18,8 +18,26 @@ def floor_div(x: Column, step: int) -> Column:
 
 
 def tumbling_end(ts: Column, size: int) -> Column:
-    """End of the tumbling window of ``size`` seconds that holds ``ts``."""
-    return (floor_div(ts, size) + 1) * F.lit(size)
+    """End of the tumbling window of ``size`` seconds that holds ``ts``. It is null for
+    the very last window, which ends beyond any 64-bit number."""
+    return F.try_multiply(floor_div(ts, size) + 1, F.lit(size))
+
+
+def is_open(window_end: Column, watermark: Column, lateness: int = 0) -> Column:
+    """True while ``window_end`` plus ``lateness`` is greater than ``watermark``, and
+    without a watermark. A window that ends beyond any 64-bit number stays open."""
+    return F.coalesce(F.try_add(window_end, F.lit(lateness)) > watermark, F.lit(True))
+
+
+def ends_by(window_end_ms: Column, seconds: int | None) -> Column:
+    """True if a window ends at or before the time ``seconds``, false if that is None.
+    Compared in seconds: any 64-bit time is allowed, though not all fit milliseconds."""
+    return F.lit(False) if seconds is None else floor_div(window_end_ms, 1000) <= F.lit(seconds)
+
+
+def ends_before(window_end_ms: Column, seconds: int | None) -> Column:
+    """As :func:`ends_by`, without a window that ends at that very time."""
+    return F.lit(False) if seconds is None else floor_div(window_end_ms, 1000) < F.lit(seconds)
 
 
 def pane(ts: Column, slide: int) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.windows import tumbling_end, windows_ended_by
+from eventlens.functions.windows import is_open, tumbling_end, windows_ended_by
 from eventlens.operators.routing import filter_behavior
 from eventlens.operators.scans import Chunking, plan_chunks, running_max_before
 from eventlens.operators.windowed import FIVE_MINUTES, HOUR, tumbling_min_last
@@ -52,7 +52,8 @@ def with_watermark(
     if chunking is None:
         chunking = plan_chunks(rows, order[0])
     marked = running_max_before(rows, order, time_col, chunking, "_max_before", carry=carry)
-    return marked.withColumn(out, F.col("_max_before") - F.lit(delay)).drop("_max_before")
+    delayed = F.when(F.col("_max_before").isNotNull(), F.coalesce(F.try_subtract(F.col("_max_before"), F.lit(delay)), F.lit(-(2**63))))
+    return marked.withColumn(out, delayed).drop("_max_before")
 
 
 def event_time_watermark(readings: DataFrame, delay: int = 0, chunking: Chunking | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def event_time_watermark(readings: DataFrame, delay: int = 0, chunking: Chunking
 def accepted(time_col: Column, watermark: Column, size: int, lateness: int = 0) -> Column:
     """True when the row's tumbling window is still open for it: window end plus
     ``lateness`` greater than its watermark (always true with no watermark)."""
-    return watermark.isNull() | (tumbling_end(time_col, size) + F.lit(lateness) > watermark)
+    return is_open(tumbling_end(time_col, size), watermark, lateness)
 
 
 def late_row_drop(readings: DataFrame, size: int = 10, delay: int = 0, chunking: Chunking | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def windowed_min_with_lateness(
     windows = tumbling_min_last(kept, size=size)
     if final_watermark is None:
         return windows.limit(0)
-    return windows.where(F.col("window_end") <= F.lit(final_watermark - delay))
+    return windows.where(F.col("window_end") <= F.lit(max(final_watermark - delay, -(2**63))))
 
 
 ARRIVAL_ORDER = ("_arrival", "partition", "offset")

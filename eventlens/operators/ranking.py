@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.formatting import utc_date_time
+from eventlens.functions.windows import floor_div
 
 # Text of the window report: a header with the window end, then one line per
 # ranked item. The header reads "window end time" (the colon is U+FF1A).
@@ -53,7 +54,7 @@ def report_text(window_end_ms: Column, ranked_items: Column) -> Column:
         F.array_sort(ranked_items),
         lambda e: F.concat(F.lit(REPORT_ITEM), e["item_id"].cast("string"), F.lit(REPORT_COUNT), e["cnt"].cast("string")),
     )
-    header = F.concat(F.lit(REPORT_HEADER), utc_date_time(F.floor(window_end_ms / 1000).cast("bigint")), F.lit(REPORT_HEADER_END))
+    header = F.concat(F.lit(REPORT_HEADER), utc_date_time(floor_div(window_end_ms, 1000)), F.lit(REPORT_HEADER_END))
     return F.concat(header, F.array_join(lines, ""))
 
 

@@ -150,24 +150,21 @@ def running_max_before(
     literal or scalar column holding the maximum seen before this input.
 
     ``order`` must be unique and ``chunking`` monotone in it. The per-chunk
-    maxima are read off the chunk's last row, so the input is shuffled once
-    and both branches reuse that exchange."""
+    maxima are a plain aggregate, combined before it is exchanged, so the rows
+    themselves are shuffled only once."""
     chunk = "_chunk"
     in_chunk = Window.partitionBy(chunk).orderBy(*_order(order))
-    local = (
-        chunking.assign(df, chunk)
-        .withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_through", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_last", _is_last(in_chunk))
-    )
+    placed = chunking.assign(df, chunk)
+    local = placed.withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
     # One row per chunk: at most max_chunks rows, so the join below broadcasts it.
     earlier = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    before = local.where("_last").select(chunk, F.max("_through").over(earlier).alias("_before"))
+    through = placed.groupBy(chunk).agg(F.max(value).alias("_through"))
+    before = through.select(chunk, F.max("_through").over(earlier).alias("_before"))
     joined = _join_back(local, before, [chunk], broadcast=True)
     parts = [F.col("_local_max"), F.col("_before")]
     if carry is not None:
         parts.append(carry)
-    return joined.withColumn(out, F.greatest(*parts)).drop(chunk, "_local_max", "_through", "_last", "_before")
+    return joined.withColumn(out, F.greatest(*parts)).drop(chunk, "_local_max", "_before")
 
 
 def previous_per_key(

@@ -17,9 +17,10 @@ VIEW, PURCHASE = "pv", "buy"
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """Per hour with any record: ``(hour_start, page_views, visitors, buyers)``, the
     last two being distinct users who viewed and who bought. Records are first counted
-    per hour, user and behaviour, so a busy hour is summed up from one row per user."""
+    per hour, user and behaviour, so a busy hour is summed up from one row per user.
+    ``hour_start`` is null for the first hour of 64-bit time, which starts before it."""
     kind = F.when(F.col("behavior").isin(VIEW, PURCHASE), F.col("behavior"))
-    hour = (floor_div(F.col("ts"), 3600) * 3600).alias("hour_start")
+    hour = F.try_multiply(floor_div(F.col("ts"), 3600), F.lit(3600)).alias("hour_start")
     users = records.groupBy(hour, "user_id", kind.alias("kind")).agg(F.count(F.lit(1)).alias("n"))
     sum_where = lambda kind, what: F.coalesce(F.sum(F.when(F.col("kind") == kind, what)), F.lit(0)).cast("bigint")
     return users.groupBy("hour_start").agg(
@@ -53,7 +54,7 @@ def user_sessions(records: DataFrame, gap: int = 1800) -> DataFrame:
     seconds = records.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
     chunks = plan_chunks(seconds, "ts")
     seconds = previous_per_key(seconds, ["user_id"], ["ts"], "ts", chunks, "previous")
-    starts = F.when(F.col("previous").isNull() | (F.col("ts") - F.col("previous") > gap), 1).otherwise(0)
+    starts = F.when(F.col("previous").isNull() | (F.coalesce(F.try_subtract("ts", "previous") > gap, F.lit(True))), 1).otherwise(0)
     numbered = running_sum_per_key(seconds, ["user_id"], ["ts"], starts, chunks, "session").select("user_id", "ts", "session")
     placed = records.select("user_id", "ts", "item_id", "behavior").join(numbered, ["user_id", "ts"])
     count_of = lambda kind: F.count(F.when(F.col("behavior") == kind, 1))

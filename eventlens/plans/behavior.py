@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.windows import windows_ended_by
+from eventlens.functions.windows import ends_before, ends_by, windows_ended_by
 from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routing, visits, windowed
 from eventlens.operators.scans import plan_chunks
 from eventlens.session import new_job_dir, stored
@@ -112,10 +112,8 @@ def closed_window_counts(parsed: DataFrame, final_watermark: int | None, strict:
     views = routing.filter_behavior(marked)
     skip = windows_ended_by(F.col("watermark"), F.col("ts"), windowed.HOUR, windowed.FIVE_MINUTES)
     counts = windowed.sliding_window_count(views, ["item_id"], first_window=skip)
-    if final_watermark is None:
-        return counts.limit(0)
-    limit = F.lit(final_watermark * 1000)
-    return counts.where(F.col("window_end") < limit if strict else F.col("window_end") <= limit)
+    closed = ends_before if strict else ends_by
+    return counts.where(closed(F.col("window_end"), final_watermark))
 
 
 def streamed_item_reports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -107,6 +107,10 @@ STREAMED_ITEM_REPORTS = f"""WITH {_PARSED}{_WATERMARKED}, closed AS (
 )
 {_REPORT.format(src='ranked')}"""
 
+# The same without records dated more than a minute after they were sent.
+REPORTS_DESPITE_WRONG_CLOCKS = STREAMED_ITEM_REPORTS.replace(
+    "ts IS NOT NULL\n)", 'ts IS NOT NULL AND ts <= floor(epoch("timestamp")) + 60\n)')
+
 LATE_VIEWS = f"""WITH {_PARSED}{_WATERMARKED}, marked AS (
   SELECT "partition", "offset", item_id, ts, watermark,
          CAST(CASE WHEN watermark IS NULL THEN 0

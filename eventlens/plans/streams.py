@@ -43,6 +43,14 @@ def streamed_hot_item_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return _hot_items(spark, base_dir).read("result")
 
 
+def reports_despite_wrong_clocks(spark: SparkSession, base_dir: str, max_lead: int = 60) -> DataFrame:
+    """The hot-items reports without events dated more than ``max_lead`` seconds after
+    they were sent."""
+    job = new_job_dir(spark, "hot_items_clock_guard")
+    records = stream_table(spark, base_dir, "behavior_log")
+    return behavior_jobs.hot_items_job(spark, records, job, max_lead=max_lead).read("result")
+
+
 def hot_items_output_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the hot-items job and count the rows of each labelled output
     (``data``, ``agg``, ``result``): ``(label, rows)``."""
@@ -116,5 +124,4 @@ def streamed_word_running_totals(spark: SparkSession, base_dir: str) -> DataFram
 def upserted_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The word-totals table after merging every batch of the text stream."""
     job = new_job_dir(spark, "word_count_upsert")
-    table, _ = word_jobs.word_count_upsert_job(spark, stream_table(spark, base_dir, "word_lines"), job)
-    return table.read()
+    return word_jobs.word_count_upsert_job(spark, stream_table(spark, base_dir, "word_lines"), job).read("totals")

@@ -191,10 +191,11 @@ def run_to_end(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Process everything available now, batch by batch, and wait for the end.
     A later call with the same checkpoint continues where this one stopped."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
@@ -208,10 +209,11 @@ def start(
     checkpoint: str,
     processing_time: str = "1 minute",
     name: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start the job as a continuously running query, one micro-batch every
     ``processing_time``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return writer.trigger(processingTime=processing_time).start()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.windows import windows_ended_by
+from eventlens.functions.windows import ends_before, ends_by, floor_div, windows_ended_by
 from eventlens.operators import ingest, lateness, ranking, routing, windowed
 from eventlens.operators.scans import plan_chunks, running_max_per_key
 from eventlens.session import stored
@@ -46,16 +46,23 @@ def hot_items_job(
     slide: int = windowed.FIVE_MINUTES,
     on_bad_number: str = "drop",
     processing_time: str | None = None,
+    max_lead: int | None = None,
 ) -> StreamJob:
     """Every ``slide`` seconds of event time, a report of the ``n`` most viewed
     items of the last ``size`` seconds.
 
+    One producer with a fast clock, or one that writes milliseconds, would end all
+    windows at once. With ``max_lead``, records whose event time is more than so many
+    seconds after the time they were sent neither count nor end windows. They go to one
+    more output, ``ahead``, and to no other.
+
     Outputs: ``data`` (parsed records), ``agg`` (the counts of each window once
     the watermark reaches its end), ``result`` (one report per window once the
     watermark passes its end) and ``late`` (page views that missed windows
     already closed, with how many)."""
     log = JobLog(spark, f"{job_dir}/commits")
-    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}", log) for label in ("data", "agg", "result", "late")}
+    labels = ("data", "agg", "result", "late") + (() if max_lead is None else ("ahead",))
+    outputs = {label: BatchOutput(spark, f"{job_dir}/{label}", log) for label in labels}
     open_counts = CarriedState(spark, f"{job_dir}/state/windows", OPEN_COUNTS, log)
     watermark = CarriedState(spark, f"{job_dir}/state/watermark", WATERMARK_STATE, log)
 
@@ -63,9 +70,14 @@ def hot_items_job(
         attempt, previous = _attempts(log, batch_id)
         parsed = ingest.ingest_user_behavior(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=(*RECORD_KEY, "_arrival")
-        ).persist()
+        )
+        every = parsed = parsed.persist()
         views = merged = None
         try:
+            if max_lead is not None:
+                ahead = F.col("ts") > floor_div(F.col("_arrival"), 1_000_000) + F.lit(max_lead)
+                outputs["ahead"].write(every.where(ahead).drop("_arrival"), batch_id, attempt)
+                parsed = every.where(~ahead)
             outputs["data"].write(parsed.drop("_arrival"), batch_id, attempt)
             before = _max_ts(watermark, batch_id, previous)
             chunking = plan_chunks(parsed, "_arrival")
@@ -89,25 +101,14 @@ def hot_items_job(
                 .persist()
             )
             after = _advance(spark, watermark, batch_id, attempt, before, parsed)
-            if after is None:
-                # No record has been valid so far, so there are no counts either.
-                outputs["agg"].write(merged, batch_id, attempt)
-                outputs["result"].write(spark.createDataFrame([], REPORT_SCHEMA), batch_id, attempt)
-                open_counts.after(merged, batch_id, attempt)
-                log.commit(batch_id, attempt)
-                return
-            end_ms = F.col("window_end")
-            prev_ms = None if before is None else F.lit(before * 1000)
-            now_ms = F.lit(after * 1000)
-            agg_due = (end_ms <= now_ms) & (F.lit(True) if prev_ms is None else end_ms > prev_ms)
-            report_due = (end_ms < now_ms) & (F.lit(True) if prev_ms is None else end_ms >= prev_ms)
-            outputs["agg"].write(merged.where(agg_due), batch_id, attempt)
-            ranked = ranking.window_top_n(merged.where(report_due), n)
+            end = F.col("window_end")
+            outputs["agg"].write(merged.where(ends_by(end, after) & ~ends_by(end, before)), batch_id, attempt)
+            ranked = ranking.window_top_n(merged.where(ends_before(end, after) & ~ends_before(end, before)), n)
             outputs["result"].write(ranking.window_top_n_report(ranked), batch_id, attempt)
-            open_counts.after(merged.where(end_ms >= now_ms), batch_id, attempt)
+            open_counts.after(merged.where(~ends_before(end, after)), batch_id, attempt)
             log.commit(batch_id, attempt)
         finally:
-            parsed.unpersist()
+            every.unpersist()
             for cached in (views, merged):
                 if cached is not None:
                     cached.unpersist()
@@ -115,6 +116,7 @@ def hot_items_job(
     query = _launch(records, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {
         "data": BEHAVIOR_SCHEMA,
+        "ahead": BEHAVIOR_SCHEMA,
         "agg": OPEN_COUNTS,
         "result": REPORT_SCHEMA,
         "late": "partition int, offset bigint, item_id bigint, ts bigint, watermark bigint, late_windows int",
@@ -163,9 +165,7 @@ def hot_items_by_partition_job(
             )
             times = before.unionByName(parsed.select("partition", "ts")).groupBy("partition").agg(F.max("ts").alias("ts"))
             heard = reached.after(times, batch_id, attempt).agg(F.count("ts").alias("n"), F.min("ts").alias("slowest")).first()
-            due = F.lit(False)
-            if heard["n"] >= max(partitions, 1):
-                due = F.col("window_end") < F.lit(heard["slowest"] * 1000)
+            due = ends_before(F.col("window_end"), heard["slowest"] if heard["n"] >= max(partitions, 1) else None)
             ranked = ranking.window_top_n(merged.where(due), n)
             result.write(ranking.window_top_n_report(ranked), batch_id, attempt)
             open_counts.after(merged.where(~due), batch_id, attempt)
@@ -218,7 +218,7 @@ def correct_reports(parsed: DataFrame, reports: KeyedOutput, revision: int, n: i
     corrected_report)``, the former null if the window had no report."""
     latest = parsed.agg(F.max("ts").alias("m")).first()["m"]
     counts = windowed.sliding_window_count(routing.filter_behavior(parsed), ["item_id"])
-    closed = counts.where(F.col("window_end") < F.lit(None if latest is None else latest * 1000))
+    closed = counts.where(ends_before(F.col("window_end"), latest))
     full = ranking.window_top_n_report(ranking.window_top_n(closed, n)).withColumnRenamed("report", "corrected_report")
     published = reports.read(REPORT_SCHEMA).withColumnRenamed("report", "published_report")
     wrong = full.join(published, "window_end", "left").where(

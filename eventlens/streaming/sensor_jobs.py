@@ -2,7 +2,7 @@
 
 Each job handles its micro-batches with the batch operators and carries between
 batches only what the next batch needs: the largest event time so far (the
-watermark), each sensor's last value and timer, and the windows still open.
+watermark), each sensor's timer, and the windows still open.
 Results therefore equal the batch result over the whole feed, whatever the
 batch boundaries, and a restart from the checkpoint continues exactly.
 
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.windows import tumbling_end
+from eventlens.functions.windows import is_open, tumbling_end
 from eventlens.operators import alerts as alert_ops
 from eventlens.operators import ingest, lateness, routing
 from eventlens.operators.scans import plan_chunks
 from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog, KeyedOutput, run_to_end, start
+from eventlens.streaming.keyed_state import with_previous
 
 READING_SCHEMA = "seq bigint, id string, ts bigint, tp double"
 WATERMARK_STATE = "max_ts bigint"
@@ -41,11 +42,11 @@ class StreamJob:
         return self.outputs[label].read(self.schemas.get(label))
 
 
-def _launch(stream: DataFrame, handler, job_dir: str, processing_time: str | None) -> StreamingQuery:
+def _launch(stream: DataFrame, handler, job_dir: str, processing_time: str | None, mode: str = "append") -> StreamingQuery:
     checkpoint = f"{job_dir}/checkpoint"
     if processing_time:
-        return start(stream, handler, checkpoint, processing_time)
-    return run_to_end(stream, handler, checkpoint)
+        return start(stream, handler, checkpoint, processing_time, mode=mode)
+    return run_to_end(stream, handler, checkpoint, mode=mode)
 
 
 def _attempts(log: JobLog, batch_id: int) -> tuple[str, str | None]:
@@ -85,23 +86,19 @@ def jump_alert_job(
     sensor's previous reading. Outputs: ``data`` (readings) and ``alert``."""
     log = JobLog(spark, f"{job_dir}/commits")
     outputs = {"data": BatchOutput(spark, f"{job_dir}/data", log), "alert": BatchOutput(spark, f"{job_dir}/alert", log)}
-    last = CarriedState(spark, f"{job_dir}/state/last", "id string, tp double", log)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt, previous = _attempts(log, batch_id)
-        readings = ingest.ingest_readings(batch, on_bad_number=on_bad_number).persist()
+        attempt = log.new_attempt()
+        readings = batch.persist()
         try:
-            outputs["data"].write(readings, batch_id, attempt)
-            carry = last.before(batch_id, previous)
-            found = alert_ops.value_jump_alert(readings, threshold, chunking=plan_chunks(readings, "seq"), carry=carry)
-            outputs["alert"].write(found, batch_id, attempt)
-            batch_last = readings.groupBy("id").agg(F.max_by("tp", "seq").alias("tp"))
-            last.after(carry.join(batch_last, "id", "left_anti").unionByName(batch_last), batch_id, attempt)
+            outputs["data"].write(readings.select("seq", "id", "ts", "tp"), batch_id, attempt)
+            outputs["alert"].write(alert_ops.jumps(readings, threshold), batch_id, attempt)
             log.commit(batch_id, attempt)
         finally:
             readings.unpersist()
 
-    query = _launch(lines, handle, job_dir, processing_time)
+    readings = with_previous(ingest.ingest_readings(lines, on_bad_number=on_bad_number))
+    query = _launch(readings, handle, job_dir, processing_time)
     return StreamJob(outputs, query, {
         "data": READING_SCHEMA,
         "alert": "seq bigint, id string, prev_tp double, tp double, message string",
@@ -179,7 +176,7 @@ def window_min_job(
             if after is not None:
                 newly_fired = F.lit(True) if before is None else F.col("window_end") > F.lit(before)
                 fire = (F.col("window_end") <= F.lit(after)) & (newly_fired | F.col("_touched"))
-                still_open = F.col("window_end") + F.lit(allowed_lateness) > F.lit(after)
+                still_open = is_open(F.col("window_end"), F.lit(after), allowed_lateness)
             result = merged.where(fire).select(
                 "id", "window_end", F.col("last_ts").alias("ts"),
                 F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("tp_min")).alias("tp"),

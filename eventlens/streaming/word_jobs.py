@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators import words
-from eventlens.operators.scans import plan_chunks
-from eventlens.streaming.batches import BatchOutput, CarriedState, JobLog
-from eventlens.streaming.sensor_jobs import StreamJob, _attempts, _launch
-
-TOTALS = "word string, total bigint"
+from eventlens.streaming.batches import BatchOutput, KeyedOutput
+from eventlens.streaming.keyed_state import running_totals
+from eventlens.streaming.sensor_jobs import StreamJob, _launch
 
 
 def line_stream_ingest(
@@ -35,14 +33,6 @@ def line_stream_ingest(
     return query
 
 
-def _merge_totals(totals: DataFrame, tokens: DataFrame) -> DataFrame:
-    batch = tokens.groupBy("word").agg(F.sum("cnt").alias("_add"))
-    return (
-        totals.join(batch, "word", "full")
-        .select("word", (F.coalesce("total", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("total"))
-    )
-
-
 def running_word_count_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -51,40 +41,9 @@ def running_word_count_job(
 ) -> StreamJob:
     """Every token with its word's running total, continuing across batches
     and restarts. Output: ``counts`` ``(seq, pos, word, cnt)``."""
-    log = JobLog(spark, f"{job_dir}/commits")
-    outputs = {"counts": BatchOutput(spark, f"{job_dir}/counts", log)}
-    totals = CarriedState(spark, f"{job_dir}/state/totals", TOTALS, log)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt, previous = _attempts(log, batch_id)
-        tokens = words.tokenize_words(batch).persist()
-        try:
-            carry = totals.before(batch_id, previous)
-            running = words.word_running_count(tokens, plan_chunks(tokens, "seq"), carry=carry)
-            outputs["counts"].write(running, batch_id, attempt)
-            totals.after(_merge_totals(carry, tokens), batch_id, attempt)
-            log.commit(batch_id, attempt)
-        finally:
-            tokens.unpersist()
-
-    query = _launch(lines, handle, job_dir, processing_time)
-    return StreamJob(outputs, query, {"counts": "seq bigint, pos int, word string, cnt bigint"})
-
-
-class WordTotalsTable:
-    """A table of word totals kept up to date by merging each batch's counts:
-    new words are inserted and known words have their totals raised. Each
-    merge writes a new version from the previous one, so a retried batch never
-    counts twice."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.state = CarriedState(spark, path, TOTALS)
-
-    def merge(self, tokens: DataFrame, batch_id: int) -> None:
-        self.state.after(_merge_totals(self.state.before(batch_id), tokens), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.state.latest().select("word", F.col("total").alias("cnt"))
+    counts = BatchOutput(spark, f"{job_dir}/counts")
+    query = _launch(running_totals(words.tokenize_words(lines)), counts.write, job_dir, processing_time)
+    return StreamJob({"counts": counts}, query, {"counts": "seq bigint, pos int, word string, cnt bigint"})
 
 
 def word_count_upsert_job(
@@ -92,11 +51,13 @@ def word_count_upsert_job(
     lines: DataFrame,
     job_dir: str,
     processing_time: str | None = None,
-) -> tuple[WordTotalsTable, StreamingQuery]:
-    """Merge the word counts of every batch into a table keyed by word."""
-    table = WordTotalsTable(spark, f"{job_dir}/totals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(words.tokenize_words(batch), batch_id)
-
-    return table, _launch(lines, handle, job_dir, processing_time)
+) -> StreamJob:
+    """A table of word totals kept up to date by a streaming aggregation. Output:
+    ``totals`` ``(word, cnt)``, keyed by word.
+
+    Spark keeps the totals in its state store and hands each batch the new totals of the
+    words in it, which replace the earlier ones. A retried batch hands over the same
+    totals, so it never counts twice."""
+    totals = KeyedOutput(spark, f"{job_dir}/totals", ["word"])
+    query = _launch(words.word_count(words.tokenize_words(lines)), totals.write, job_dir, processing_time, "update")
+    return StreamJob({"totals": totals}, query, {"totals": "word string, cnt bigint"})

@@ -110,10 +110,10 @@ def test_word_jobs(spark, data_root, job_dir, tables):
     replay = Replay(data_root, "word_lines", tables=tables)
     for _ in replay.rounds():
         job = word_jobs.running_word_count_job(spark, replay.stream(spark), f"{job_dir}/running")
-        table, _ = word_jobs.word_count_upsert_job(spark, replay.stream(spark), f"{job_dir}/upsert")
+        totals = word_jobs.word_count_upsert_job(spark, replay.stream(spark), f"{job_dir}/upsert")
     con = duck(replay.base)
     assert diff(job.read("counts"), con, W.WORD_RUNNING_TOTALS) == ""
-    assert diff(table.read(), con, W.WORD_TOTALS) == ""
+    assert diff(totals.read("totals"), con, W.WORD_TOTALS) == ""
 
 
 def test_line_ingest_restart_repeats_nothing(spark, data_root, job_dir):
@@ -136,6 +136,15 @@ def test_hot_items_job(spark, data_root, job_dir, tables):
     assert {label: job.read(label).count() for label in ("data", "agg", "result")} == rows
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_reports_survive_wrong_clocks(spark, data_root, job_dir, tables):
+    replay = Replay(data_root, "behavior_log", pieces=3, first_round=1, tables=tables)
+    for _ in replay.rounds():
+        job = behavior_jobs.hot_items_job(spark, replay.stream(spark), job_dir, max_lead=60)
+    assert diff(job.read("result"), duck(replay.base), B.REPORTS_DESPITE_WRONG_CLOCKS) == ""
+    assert job.read("ahead").count() > 0
+
+
 def test_topic_copy_keeps_every_record(spark, data_root, job_dir):
     replay = Replay(data_root, "behavior_log", pieces=3, first_round=1)
     for _ in replay.rounds():
