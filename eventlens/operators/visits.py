@@ -5,11 +5,11 @@ and use the whole table, in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import floor_div
-from eventlens.operators.scans import plan_chunks, previous_per_key, running_sum_per_key
+from eventlens.operators.scans import plan_chunks, previous_per_key, running_max_per_key, running_sum_per_key
 
 VIEW, PURCHASE = "pv", "buy"
 
@@ -33,15 +33,21 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
 def purchase_attribution(records: DataFrame) -> DataFrame:
     """Per purchase: its record (``partition``, ``offset``, ``user_id``, ``item_id``,
     ``ts``), how many ``views`` of the item by the same user it had up to its own
-    second, and ``last_view_ts``, null without any."""
-    before = Window.partitionBy("user_id", "item_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
-    viewed = F.when(F.col("behavior") == VIEW, F.col("ts"))
-    return (
-        records.where(F.col("behavior").isin(VIEW, PURCHASE))
-        .withColumns({"views": F.count(viewed).over(before), "last_view_ts": F.max(viewed).over(before)})
-        .where(F.col("behavior") == PURCHASE)
-        .select("partition", "offset", "user_id", "item_id", "ts", "views", "last_view_ts")
-    )
+    second, and ``last_view_ts``, null without any.
+
+    Views are first counted per second. The scan over a pair's seconds is split along
+    time, so a user who views one item all day long keeps no task waiting."""
+    pair = ["user_id", "item_id"]
+    bought = F.col("behavior") == PURCHASE
+    seconds = records.where(F.col("behavior").isin(VIEW, PURCHASE)).groupBy(*pair, "ts").agg(
+        F.count_if(~bought).alias("n"), F.max(bought).alias("bought"))
+    seconds = seconds.withColumn("viewed", F.when(F.col("n") > 0, F.col("ts")))
+    chunks = plan_chunks(seconds, "ts")
+    counted = running_sum_per_key(seconds, pair, ["ts"], F.col("n"), chunks, "views")
+    counted = running_max_per_key(counted, pair, ["ts"], "viewed", chunks, "before")
+    known = counted.where("bought").select(*pair, "ts", "views", F.coalesce("viewed", "before").alias("last_view_ts"))
+    purchases = records.where(bought).select("partition", "offset", *pair, "ts")
+    return purchases.join(known, [*pair, "ts"]).select("partition", "offset", *pair, "ts", "views", "last_view_ts")
 
 
 def user_sessions(records: DataFrame, gap: int = 1800) -> DataFrame:

@@ -84,3 +84,20 @@ def tumbling_min_last(
             min_with_nan(F.col(value_col)).alias(value_col),
         )
     )
+
+
+VISITOR_SKETCH = 16  # log2 of a sketch's registers: a standard error of 0.4 %
+
+
+def sliding_unique_visitors(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
+    """About how many distinct users each sliding window has: ``(window_end, est)``, with
+    ``window_end`` in epoch milliseconds. Small numbers are exact but for hash collisions.
+
+    Users are kept in one sketch per pane of ``slide`` seconds, and sketches of the panes
+    of a window are merged. So no list of users is ever sent, and a view is looked at once
+    rather than once per window."""
+    k = sliding_window_count_per_row(size, slide)
+    panes = views.groupBy(pane(F.col("ts"), slide).alias("_pane")).agg(F.hll_sketch_agg("user_id", F.lit(VISITOR_SKETCH)).alias("_users"))
+    ends = panes.select(F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + k)).alias("_end"), "_users")
+    merged = ends.groupBy("_end").agg(F.hll_sketch_estimate(F.hll_union_agg("_users")).alias("est"))
+    return merged.select(F.try_multiply("_end", F.lit(slide * 1000)).alias("window_end"), "est").where("window_end is not null")

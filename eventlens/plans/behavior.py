@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import ends_before, ends_by, windows_ended_by
-from eventlens.operators import heavy_hitters, ingest, lateness, ranking, routing, visits, windowed
+from eventlens.operators import funnel, heavy_hitters, ingest, lateness, ranking, routing, visits, windowed
 from eventlens.operators.scans import plan_chunks
 from eventlens.session import new_job_dir, stored
 from eventlens.sources.tables import read_table
@@ -160,3 +160,16 @@ def purchase_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user's visits, separated by half an hour without activity."""
     return visits.user_sessions(behavior(spark, base_dir))
+
+
+def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each user got from viewing through the cart to buying. The number of users
+    per step is written to a table of its own."""
+    users = stored(funnel.conversion_funnel(behavior(spark, base_dir)), "conversion-funnel")
+    stored(funnel.users_per_step(users), "funnel-steps")
+    return users
+
+
+def unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct visitors per sliding window."""
+    return windowed.sliding_unique_visitors(page_views(spark, base_dir))

@@ -171,3 +171,17 @@ REPORT_CORRECTIONS = f"""WITH {_PARSED}
 SELECT window_end, p.report AS published_report, f.report AS corrected_report
 FROM ({ITEM_WINDOW_REPORTS}) f LEFT JOIN ({STREAMED_ITEM_REPORTS}) p USING (window_end)
 WHERE window_end < (SELECT max(ts) FROM parsed) * 1000 AND f.report IS DISTINCT FROM p.report"""
+
+CONVERSION_FUNNEL = f"""WITH {_PARSED}, viewed AS (
+  SELECT user_id, min(ts) AS reached FROM parsed WHERE behavior = 'pv' GROUP BY 1
+), carted AS (
+  SELECT p.user_id, min(p.ts) AS reached FROM parsed p JOIN viewed USING (user_id) WHERE behavior = 'cart' AND p.ts >= reached GROUP BY 1
+), bought AS (
+  SELECT p.user_id, min(p.ts) AS reached FROM parsed p JOIN carted USING (user_id) WHERE behavior = 'buy' AND p.ts >= reached GROUP BY 1
+)
+SELECT user_id, CAST(1 + (c.reached IS NOT NULL)::INT + (b.reached IS NOT NULL)::INT AS INTEGER) AS steps, coalesce(b.reached, c.reached, v.reached) AS reached_ts
+FROM viewed v LEFT JOIN carted c USING (user_id) LEFT JOIN bought b USING (user_id)"""
+
+# Exact numbers, from which the approximate ones may differ a little.
+UNIQUE_VISITORS = f"""WITH {_PARSED}
+SELECT ({_PANE} + w) * 300000 AS window_end, count(DISTINCT user_id) AS visitors FROM views, range(1, 13) r(w) GROUP BY 1"""

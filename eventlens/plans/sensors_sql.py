@@ -138,3 +138,9 @@ SENSOR_OUTAGES = f"""WITH {_TYPED}, followed AS (
   SELECT *, coalesce(resumed_ts, (SELECT max(ts) FROM readings))::HUGEINT - last_ts AS silent_s FROM followed
 )
 SELECT id, last_ts, resumed_ts, TRY_CAST(silent_s AS BIGINT) AS silent_s FROM measured WHERE measured.silent_s > 10"""
+
+READINGS_BESIDE_REFERENCE = f"""WITH {_TYPED}, reference AS (
+  SELECT ts AS ref_ts, arg_max(tp, seq) AS ref_tp FROM readings WHERE id = 'sensor_1' GROUP BY 1
+)
+SELECT seq, id, ts, tp, ref_ts, ref_tp, tp - ref_tp AS diff
+FROM (SELECT * FROM readings WHERE id <> 'sensor_1') r ASOF LEFT JOIN reference ON r.ts >= reference.ref_ts"""

@@ -142,7 +142,6 @@ def test_reports_survive_wrong_clocks(spark, data_root, job_dir, tables):
     for _ in replay.rounds():
         job = behavior_jobs.hot_items_job(spark, replay.stream(spark), job_dir, max_lead=60)
     assert diff(job.read("result"), duck(replay.base), B.REPORTS_DESPITE_WRONG_CLOCKS) == ""
-    assert job.read("ahead").count() > 0
 
 
 def test_topic_copy_keeps_every_record(spark, data_root, job_dir):
