@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.common import broadcast_up_to, cut, let
 
-WINDOW = 8
+WINDOW = 6
 MIN_PLAIN_WORDS = 4  # of a window; the others may be slots
 MIN_SHARE = 0.3  # of an item's windows
 MIN_AGREEMENT = 0.8  # of its slots
@@ -32,6 +32,7 @@ UNITS = (
 ).split()
 NUMBER, NAME, UNIT = 1, 2, 3
 MAX_COMMON_WORDS = 1000
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"  # every character counts as a word
 MARK = "\x01"  # set before names inside a sentence
 # A name right after another word keeps the space between them.
 WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|(?:(?<=[\p{{L}}\p{{M}}]) {MARK}|{MARK})?\p{{L}}[\p{{L}}\p{{M}}\p{{N}}]*+"
@@ -57,6 +58,7 @@ def _starts_as_name(word: Column, common: list[str]) -> Column:
 def template_words(text: Column, common: list[str]) -> Column:
     """Words and numbers of a text, names inside a sentence with a ``MARK`` before
     them. Of several names in a row only the first is left."""
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     inside = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
     every = F.regexp_extract_all(F.regexp_replace(text, inside, MARK), F.lit(WORD), F.lit(0))
 
@@ -88,12 +90,14 @@ def template_codes(words: Column, common: list[str] | None) -> Column:
     return let(words, lambda all_words: F.transform(all_words, lambda word, i: code(word, F.get(all_words, i - 1))))
 
 
-def _windows(codes: Column) -> Column:
-    def hashed(c: Column) -> Column:
-        starts = F.when(F.size(c) >= WINDOW, F.sequence(F.lit(0), F.size(c) - WINDOW)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(c, i + k) for k in range(WINDOW)]))
+def _windows(codes: Column, lengths: list[int]) -> Column:
+    """(``at``, ``window``) of every run of as many codes as one of ``lengths`` says."""
 
-    return let(codes, hashed)
+    def runs(c: Column, n: int) -> Column:
+        starts = F.when(F.size(c) >= n, F.sequence(F.lit(0), F.size(c) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(c, i + k) for k in range(n)]).alias("window")))
+
+    return let(codes, lambda c: F.concat(*[runs(c, n) for n in lengths]))
 
 
 def _is_slot(code: Column) -> Column:
@@ -105,19 +109,27 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per document and item found in it: ``doc_id``, ``item_id``, ``share`` (of the
     item's windows), ``agreement`` (of its slots) and ``first_word`` (where it starts).
 
-    Clean documents have no row. Null and empty texts match nothing; items below
-    ``WINDOW`` words are too short to tell from chance and are left out. Documents or
+    Clean documents have no row. Null and empty texts match nothing. An item below
+    ``WINDOW`` words must be there as a whole; one below ``MIN_PLAIN_WORDS`` words that
+    are no slots is too short to tell from chance and is left out. Documents or
     items that repeat a row give one row; a null id is an id."""
     common = common_words(benchmark)
     items = benchmark.select("item_id", template_words(F.col("text"), common).alias("words")).distinct()
     # A document may have the first word of an item's sentence inside one of its own, in
     # lower case, so the items are also looked for with those words as they are.
     items = items.withColumns({"codes": template_codes(F.col("words"), common), "as_words": template_codes(F.col("words"), None)})
-    items = cut(items.where(F.size("codes") >= WINDOW))
+    items = cut(items.where(F.size("codes") >= MIN_PLAIN_WORDS))
+    short = items.select(F.size("codes").alias("n")).where(F.col("n") < WINDOW).distinct().collect()  # a few lengths
+    lengths = [WINDOW, *sorted(r["n"] for r in short)]
+    size = F.size("read")
+    of_item = F.when(size >= WINDOW, _windows(F.col("read"), [WINDOW]))
+    for n in lengths[1:]:
+        of_item = of_item.when(size == n, _windows(F.col("read"), [n]))
     plain = lambda i: F.size(F.filter(F.slice("read", i + 1, WINDOW), lambda c: ~_is_slot(c)))
     wanted = (
         items.select("item_id", F.xxhash64("words").alias("item_key"), F.explode(F.array("codes", "as_words")).alias("read"))
-        .select("*", F.posexplode(_windows(F.col("read"))).alias("item_at", "window"))
+        .select("*", F.explode(of_item).alias("place"))
+        .select("item_id", "item_key", "read", F.col("place.at").alias("item_at"), "place.window")
         .where(plain(F.col("item_at")) >= MIN_PLAIN_WORDS)
         .select("item_id", "item_key", "item_at", "window")
     )
@@ -126,8 +138,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     key = F.xxhash64("text").alias("text_key")
     # The words are made and used up inside one expression: a row that is spread over
     # its windows carries only numbers.
-    read = docs.select("doc_id", key, _windows(template_codes(template_words(F.col("text"), common), common)).alias("found"))
-    met = read.select("doc_id", "text_key", F.posexplode("found").alias("at", "window")).join(
+    read = docs.select("doc_id", key, _windows(template_codes(template_words(F.col("text"), common), common), lengths).alias("found"))
+    met = read.select("doc_id", "text_key", F.inline("found")).join(
         broadcast_up_to(wanted, MAX_BROADCAST_WINDOWS), "window"
     )
     pair = ["doc_id", "text_key", "item_id", "item_key"]
@@ -180,9 +192,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
     def agreement(slots: Column) -> Column:
-        first = lambda slot: F.get(slots, F.array_position(slots["here"], slot["here"]).cast("int") - 1)
-        agrees = F.filter(slots, lambda slot: slot["there"].eqNullSafe(first(slot)["there"]))
-        return F.when(F.size(slots) == 0, 1.0).otherwise(F.size(agrees) / F.size(slots))
+        # Only a value that comes again can agree with its first use, or not.
+        first = lambda slot: F.array_position(slots["here"], slot["here"]).cast("int") - 1
+        again = F.filter(slots, lambda slot, i: first(slot) != i)
+        agrees = F.filter(again, lambda slot: slot["there"].eqNullSafe(F.get(slots, first(slot))["there"]))
+        return F.when(F.size(again) == 0, 1.0).otherwise(F.size(agrees) / F.size(again))
 
     return (
         aligned.join(slots, here)

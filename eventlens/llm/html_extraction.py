@@ -32,7 +32,7 @@ BLOCKS = frozenset(
 ) | SILENT
 EMPTY = frozenset("hr img br input meta link area base col embed source track wbr".split())
 # Opening one of the right ends an open one of the left.
-ENDED_BY = {"p": BLOCKS - SILENT, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
+ENDED_BY = {"p": BLOCKS - SILENT, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # An open element of the left isn't ended through one of the right.
 WALLS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "p": {"div", "td", "li", "section", "article"}}
 TAG_GROUPS = ["p", "h1 h2 h3 h4 h5 h6", "li dt dd", "ul ol dl menu", "div section center", "article main", "nav", "header", "footer", "aside", "form fieldset", "table thead tbody tr td th", "blockquote pre figure figcaption", "html body", "dialog details summary"]
@@ -48,13 +48,16 @@ WORD_GROUPS = {
 }
 GROUP_OF_TAG = {t: i for i, group in enumerate(TAG_GROUPS) for t in group.split()}
 GROUP_OF_WORD = {w: i for i, words in enumerate(WORD_GROUPS.values()) for w in words.split()}
-# A comment, an element with raw text, a declaration, or a tag with its attributes.
+# A comment, an element with raw text, a declaration, or the start of a tag.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?:script|style)\b[^>]*>.*?(?:</(?:script|style)\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""",
+    r"""<!--.*?(?:-->|(\Z))|<(script|style|title)\b[^>]*>.*?(?:</\2\s*>|(\Z))|<[!?][^>]*>|<(/?)([a-z][^\s/>]*+)""",
     re.S | re.I,
 )
+ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Any other element, and text, ends an open head.
+IN_HEAD = frozenset("title meta link base script style noscript template".split())
+MAX_DEPTH = 256  # elements inside more others than that hold none themselves
 ENDS_SENTENCE = re.compile(r"[.!?。！？](?:\s|$)")
 
 
@@ -68,17 +71,30 @@ class PageTree:
         self.pieces: list[str] = []
         self.linked, self.links = 0, 0
         self.silent = 0
+        # A tag that the page ends in is dropped, as is what follows it.
+        complete, quotes_match = html.rfind(">") + 1, True
         at = 0
-        for found in MARKUP.finditer(html):
+        while at < complete and (found := MARKUP.search(html, at, complete)):
             if found.start() > at:
                 self._text(html[at : found.start()])
             at = found.end()
-            if tag := found[2]:
-                if found[1]:
+            if tag := found[5]:
+                attributes = ATTRIBUTES.match(html, at, complete) if quotes_match else None
+                if attributes is None:
+                    # A quote is never closed. From here on the next ">" ends a tag, so
+                    # that the rest of the page is looked through once only.
+                    quotes_match = False
+                    end = html.index(">", at, complete)
+                else:
+                    end = attributes.end() - 1
+                if found[4]:
                     self._end_tag(tag.lower())
                 else:
-                    self._start_tag(tag.lower(), found[3])
-        self._text(html[at:])
+                    self._start_tag(tag.lower(), html[at:end])
+                at = end + 1
+            elif found[1] is not None or found[3] is not None:
+                at = len(html)  # never closed, so all that follows belongs to it
+        self._text(re.split("<[a-zA-Z/!?]", html[at:], maxsplit=1)[0])
         self._end_run()
 
     def _end_run(self) -> None:
@@ -93,7 +109,13 @@ class PageTree:
             self.silent -= self.tags[node] in SILENT
         del self.open[place:]
 
+    def _end_head(self) -> None:
+        if self.tags[self.open[-1]] == "head":
+            self._end(len(self.open) - 1)
+
     def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in BLOCKS:
             if tag == "a":
                 self.links = 1
@@ -114,7 +136,7 @@ class PageTree:
                 if (group := GROUP_OF_WORD.get(word)) is not None:
                     words |= 1 << group
         self.tags.append(tag), self.parents.append(self.open[-1]), self.words.append(words)
-        if tag not in EMPTY:
+        if tag not in EMPTY and len(self.open) < MAX_DEPTH:
             self.open.append(len(self.tags) - 1)
             self.silent += tag in SILENT
 
@@ -128,6 +150,8 @@ class PageTree:
                     break
 
     def _text(self, data: str) -> None:
+        if data and not data.isspace():
+            self._end_head()
         if not self.silent:
             data = unescape(data) if "&" in data else data
             self.pieces.append(data)

@@ -106,21 +106,23 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mixed_copies`` says, with
     all its columns and ``copy`` (1, 2, ...; a free name if the table has one)."""
     key, copies, copy = free_names(docs, "mixed_id", "copies", "copy")
+    # Ids may be missing or repeated; id and text together tell different rows apart.
+    its_key = F.xxhash64(docs["doc_id"], docs["text"])
     taken = (
-        mixed_copies(docs, **options)
+        mixed_copies(docs.select(its_key.alias("doc_id"), "text", "source"), **options)
         .groupBy(F.col("doc_id").alias(key), F.col("source").alias(f"{key}_source"), "size")
         .agg(F.sum("copies").alias(copies), F.count(F.lit(1)).alias(f"{copies}_rows"))
         .where(F.col(copies) > 0)
     )
-    # Rows that repeat an id, source and size share their copies evenly, rounded up.
-    each = F.ceil(F.col(copies) / F.col(f"{copies}_rows")).cast("int")
+    # Repeated rows share their copies evenly, as near as whole numbers allow.
+    each = F.round(F.col(copies) / F.col(f"{copies}_rows")).cast("int")
     taken = taken.select(key, f"{key}_source", F.col("size").alias(f"{key}_size"), each.alias(copies))
     size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0))
     same = (
-        docs["doc_id"].eqNullSafe(taken[key])
+        (its_key == taken[key])
         & docs["source"].eqNullSafe(taken[f"{key}_source"])
         & (size == taken[f"{key}_size"])
     )
-    return docs.join(taken, same).select(
+    return docs.join(taken.where(F.col(copies) > 0), same).select(
         *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)
     )

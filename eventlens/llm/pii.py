@@ -64,6 +64,14 @@ def _text_keys(text: Column) -> dict[str, Column]:
     return {"t1": F.xxhash64(text), "t2": F.xxhash64(F.lit(1), text)}
 
 
+def _without_addresses(text: Column) -> Column:
+    """``text`` with a space for everything that a pattern finds."""
+    for kind, pattern in PATTERNS.items():
+        masked = F.regexp_replace(text, pattern, " ")
+        text = F.when(F.contains(text, F.lit(SIGNS[kind])), masked).otherwise(text) if kind in SIGNS else masked
+    return text
+
+
 def _placed(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Matches of each text (``t1``, ``t2``, ``text``) with their places in characters:
     the text between two matches has a length, and the lengths are summed up."""
@@ -75,11 +83,13 @@ def _placed(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
             lambda m, i: F.struct(
                 m.alias("match"), F.length(F.get("pieces", i)).alias("gap"),
-                F.right(F.get("pieces", i), F.lit(REACH)).alias("before"), F.left(F.get("pieces", i + 1), F.lit(REACH)).alias("after"),
+                F.right(F.get("around", i), F.lit(REACH)).alias("before"), F.left(F.get("around", i + 1), F.lit(REACH)).alias("after"),
             ),
         )
         some = texts.where(F.contains(text, F.lit(SIGNS[kind]))) if kind in SIGNS else texts.where(text.rlike(pattern))
-        found.append(some.withColumn("pieces", pieces).select("t1", "t2", F.lit(kind).alias("kind"), F.posexplode(parts).alias("n", "part")))
+        # What surrounds an address is read without the other addresses in it.
+        around = F.transform(pieces, _without_addresses) if kind in PATTERNS else F.array(F.lit(""))
+        found.append(some.withColumns({"pieces": pieces, "around": around}).select("t1", "t2", F.lit(kind).alias("kind"), F.posexplode(parts).alias("n", "part")))
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionAll(more)
@@ -116,10 +126,7 @@ def revealing_terms(keyed: DataFrame, matches: DataFrame) -> DataFrame:
         .join(copies, ["t1", "t2"]).groupBy("entity", "term").agg(F.sum("copies").alias("together"))
     )
     # Counted before they are joined: a frequent word is one row per task by then.
-    outside = F.col("text")
-    for kind, sign in SIGNS.items():
-        outside = F.when(F.contains(F.col("text"), F.lit(sign)), F.regexp_replace(outside, PATTERNS[kind], " ")).otherwise(outside)
-    times = keyed.select(F.explode(_words(outside, WORD)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("times"))
+    times = keyed.select(F.explode(_words(_without_addresses(F.col("text")), WORD)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("times"))
     # information content - mutual information = -log2 P(entity | word)
     left_open = -F.log2(F.least(F.col("together") / F.col("times"), F.lit(1.0)))
     return together.join(times, "term").where(left_open < MAX_BITS_LEFT).select("term").distinct()

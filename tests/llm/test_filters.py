@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -127,6 +128,20 @@ def test_pages_with_odd_markup(spark):
     assert rows[5] == "Fish & chips cost 5 < 6.\n\nThey are sold in long rows of small shops by the sea. Always."
 
 
+def test_pages_without_head_or_body_tags():
+    article = "<h2>News</h2>" + "<p>Boats came home late in the evening, and nobody knew why.</p>" * 4
+    for before in ("<html><head><meta charset=utf-8><title>A title</title>", "<title>A title</title>", "<head><title>A title</title></head>"):
+        text = main_texts([f"{before}<article>{article}</article>"], trained_trees())[0]
+        assert text.startswith("News") and text.count("Boats") == 4 and "A title" not in text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '\"> ", "<!--", "<div>", "</p>", "<li><ul>"])
+def test_broken_pages_are_read_in_linear_time(broken):
+    start = time.process_time()
+    main_texts([broken * (1_000_000 // len(broken))], trained_trees())
+    assert time.process_time() - start < 60
+
+
 def test_personal_data_matches_plain_patterns(spark):
     """Addresses and numbers are made up for the test."""
     plain = {
@@ -169,6 +184,34 @@ def test_revealing_names_in_copies_in_the_address_and_short_ones(spark):
     assert rows[26] == texts[26]
 
 
+def test_words_that_stand_only_in_other_addresses_reveal_nothing(spark):
+    """Made-up addresses: a host's name is near a network address, but inside a mail address."""
+    texts = [f"{w} mail support@harbour.example or call 10.0.0.7 for help" for w in ("first", "second", "third", "fourth")]
+    texts += ["the harbour was calm"] + [f"{w} mail or call for help" for w in ("first", "second", "third", "fourth")] * 3
+    rows = {r["doc_id"]: r["text"] for r in sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert rows[4] == texts[4] and rows[0] == "first mail [email] or call [ip] for help"
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    chinese = "小明有十二个苹果他把五个给了小红然后他又买了七个现在小明一共有多少个苹果请写出答案"
+    items = [(1, chinese), (2, "name four noble gases"), (3, "too short")]
+    texts = [f"题目{chinese}完", "now name four noble gases please", "name some noble gases", "小明今天没有去学校他在家里看书", "too short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2)}
+
+
+def test_one_value_that_changes_its_meaning_is_no_leak(spark):
+    r = random.Random(1)
+    words = ["".join(r.choices("abcdefgh", k=6)) for _ in range(40)]
+    for at, value in zip((3, 8, 13, 18, 23, 28, 33, 36), ("12", "15", "17", "21", "33", "41", "56", "12")):
+        words[at] = value
+    other = [*words[:36], "99", *words[37:]]  # 12 is 12 at first and 99 later
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(other))], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    assert {r["doc_id"] for r in leaked_items(docs, bench).collect()} == {0}
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "In the old town Alice has 12 apples and gives 5 kg of them to Bob before Alice walks home with the rest of her 12 apples today."
     other = item.replace("Alice", "Carol").replace("12", "30").replace("Bob", "Dan").replace("kg", "lb")
@@ -233,3 +276,9 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == ["doc_id", "text", "source", "copies", "copy"]
     assert mixed.count() == sum(row["copies"] for row in found)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_mix_meets_its_targets_without_ids(spark):
+    rows = [(None, f"{i} w w w w", s) for i in range(1000) for s in "ab"]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert abs(mix(docs).count() - len(rows)) <= 2
