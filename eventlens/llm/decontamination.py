@@ -35,7 +35,7 @@ MAX_COMMON_WORDS = 1000
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"  # every character counts as a word
 MARK = "\x01"  # set before names inside a sentence
 # A name right after another word keeps the space between them.
-WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|(?:(?<=[\p{{L}}\p{{M}}]) {MARK}|{MARK})?\p{{L}}[\p{{L}}\p{{M}}\p{{N}}]*+"
+WORD = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|{UNSPACED}|(?:(?<=[\p{{L}}\p{{M}}]) {MARK}|{MARK})?\p{{L}}[\p{{L}}\p{{M}}\p{{N}}]*+"
 
 
 def common_words(benchmark: DataFrame) -> list[str]:
@@ -58,7 +58,6 @@ def _starts_as_name(word: Column, common: list[str]) -> Column:
 def template_words(text: Column, common: list[str]) -> Column:
     """Words and numbers of a text, names inside a sentence with a ``MARK`` before
     them. Of several names in a row only the first is left."""
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     inside = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
     every = F.regexp_extract_all(F.regexp_replace(text, inside, MARK), F.lit(WORD), F.lit(0))
 
@@ -91,13 +90,13 @@ def template_codes(words: Column, common: list[str] | None) -> Column:
 
 
 def _windows(codes: Column, lengths: list[int]) -> Column:
-    """(``at``, ``window``) of every run of as many codes as one of ``lengths`` says."""
+    """For each of ``lengths``, the hashes of every run of so many codes."""
 
     def runs(c: Column, n: int) -> Column:
         starts = F.when(F.size(c) >= n, F.sequence(F.lit(0), F.size(c) - n)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(c, i + k) for k in range(n)]).alias("window")))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(c, i + k) for k in range(n)]))
 
-    return let(codes, lambda c: F.concat(*[runs(c, n) for n in lengths]))
+    return let(codes, lambda c: F.array(*[runs(c, n) for n in lengths]))
 
 
 def _is_slot(code: Column) -> Column:
@@ -122,14 +121,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = items.select(F.size("codes").alias("n")).where(F.col("n") < WINDOW).distinct().collect()  # a few lengths
     lengths = [WINDOW, *sorted(r["n"] for r in short)]
     size = F.size("read")
-    of_item = F.when(size >= WINDOW, _windows(F.col("read"), [WINDOW]))
+    of_item = F.when(size >= WINDOW, _windows(F.col("read"), [WINDOW])[0])
     for n in lengths[1:]:
-        of_item = of_item.when(size == n, _windows(F.col("read"), [n]))
+        of_item = of_item.when(size == n, _windows(F.col("read"), [n])[0])
     plain = lambda i: F.size(F.filter(F.slice("read", i + 1, WINDOW), lambda c: ~_is_slot(c)))
     wanted = (
         items.select("item_id", F.xxhash64("words").alias("item_key"), F.explode(F.array("codes", "as_words")).alias("read"))
-        .select("*", F.explode(of_item).alias("place"))
-        .select("item_id", "item_key", "read", F.col("place.at").alias("item_at"), "place.window")
+        .select("*", F.posexplode(of_item).alias("item_at", "window"))
         .where(plain(F.col("item_at")) >= MIN_PLAIN_WORDS)
         .select("item_id", "item_key", "item_at", "window")
     )
@@ -139,7 +137,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The words are made and used up inside one expression: a row that is spread over
     # its windows carries only numbers.
     read = docs.select("doc_id", key, _windows(template_codes(template_words(F.col("text"), common), common), lengths).alias("found"))
-    met = read.select("doc_id", "text_key", F.inline("found")).join(
+    met = read.select("doc_id", "text_key", F.explode("found").alias("run")).select("doc_id", "text_key", F.posexplode("run").alias("at", "window")).join(
         broadcast_up_to(wanted, MAX_BROADCAST_WINDOWS), "window"
     )
     pair = ["doc_id", "text_key", "item_id", "item_key"]
