@@ -11,8 +11,9 @@ from eventlens.llm.common import let
 
 
 def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
-    """Whether ``limit`` insertions, deletions or replacements of a character turn one
-    string into the other. ``longer`` has at least as many characters.
+    """Whether ``limit`` insertions, deletions or replacements of an element turn one
+    array of strings (words or characters) into the other. ``longer`` has at least as
+    many elements.
 
     Only a band of ``2 * limit + 1`` cells around the diagonal of the edit matrix can
     matter. A column of the band is held in two bit vectors (where the value rises and
@@ -29,9 +30,9 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
     def bits(x: Column) -> Column:
         return x.bitwiseAND(F.lit(band).cast("bigint"))
 
-    def column(a: Column, s: Column, char: Column) -> Column:
+    def column(a: Column, s: Column, item: Column) -> Column:
         same = [
-            F.when(F.get(a, s["at"] + (k - limit)) == char, F.lit(1 << k).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+            F.when(F.get(a, s["at"] + (k - limit)) == item, F.lit(1 << k).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
             for k in range(width)
         ]
         equal = reduce(lambda x, y: x + y, same).bitwiseOR(s["down"])
@@ -51,13 +52,13 @@ def within_edits(longer: Column, shorter: Column, limit: int) -> Column:
         return F.when(s["cost"] > 2 * limit, s).otherwise(let(diagonal, moved))
 
     def total(s: Column) -> Column:
-        gap = F.length(longer) - F.length(shorter)
+        gap = F.size(longer) - F.size(shorter)
         part = lambda v: F.bit_count(
             F.shiftright(v, limit).bitwiseAND(F.element_at(F.array(*[F.lit((1 << g) - 1).cast("bigint") for g in range(limit + 1)]), gap + 1))
         )
         return s["cost"] + part(s["up"]) - part(s["down"])
 
-    close = F.length(longer) - F.length(shorter) <= limit
-    empty = F.length(shorter) == 0
-    cost = let(F.split(longer, ""), lambda a: F.aggregate(F.split(shorter, ""), state, lambda s, c: column(a, s, c), total))
+    close = F.size(longer) - F.size(shorter) <= limit
+    empty = F.size(shorter) == 0
+    cost = let(longer, lambda a: F.aggregate(shorter, state, lambda s, c: column(a, s, c), total))
     return close & (empty | (cost <= limit))

@@ -14,7 +14,7 @@ from eventlens.llm import simhash_dedup
 from eventlens.llm.components import connected_components
 from eventlens.llm.edit_distance import within_edits
 from eventlens.llm.exact_dedup import exact_duplicates
-from eventlens.llm.line_dedup import repeated_lines, segment_keys, without_repeated_lines
+from eventlens.llm.line_dedup import repeated_lines, without_repeated_lines
 from eventlens.llm.simhash_dedup import close_links, fingerprint, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, digest int, removed string"
@@ -129,7 +129,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 2, 3])
-def test_edit_distance_and_segment_keys_match_the_full_distance(spark, limit):
+def test_edit_distance_matches_the_full_distance(spark, limit):
     r = random.Random(limit)
     pairs = []
     for _ in range(600):
@@ -139,39 +139,66 @@ def test_edit_distance_and_segment_keys_match_the_full_distance(spark, limit):
             at = r.randint(0, len(b))
             b[at : at + r.randint(0, 1)] = r.choice(["", "a", "b"])
         pairs.append(sorted([a, "".join(b)], key=len, reverse=True))
-    keys = lambda c: segment_keys(F.col(c), F.length(c), limit)
+    items = lambda c: F.filter(F.split(c, ""), lambda x: x != "")
     rows = spark.createDataFrame(pairs, "a string, b string").select(
-        "a", "b", within_edits(F.col("a"), F.col("b"), limit).alias("close"), F.levenshtein("a", "b").alias("edits"),
-        F.arrays_overlap(keys("a"), keys("b")).alias("meet"),
+        "a", "b", within_edits(items("a"), items("b"), limit).alias("close"), F.levenshtein("a", "b").alias("edits")
     )
     for row in rows.collect():
         assert row["close"] == (row["edits"] <= limit), row
-        assert row["meet"] or row["edits"] > limit or len(row["b"]) <= limit, row
 
 
-def test_repeated_lines_match_brute_force(spark):
-    r = random.Random(11)
-    known = ["".join(r.choices("abcdefgh ", k=r.randint(18, 40))) for _ in range(40)]
+def differ_in_one(a, b):
+    """Whether one item must be replaced, added or taken out to turn a list into the other."""
+    a, b = sorted((a, b), key=len)
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
-    def changed(line):
-        at = r.randrange(len(line))
-        return r.choice([line, line, line.upper(), " " + line + "\r", line[:at] + line[at + 1 :], line[:at] + "x" + line[at:], line[:at] + "y" + line[at + 1 :]])
-
-    rows = [(i, "\n".join(changed(r.choice(known)) for _ in range(r.randint(1, 6)))) for i in range(80)] + [(90, None), (91, ""), (None, known[0])]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    near = spark.createDataFrame([(a, b) for a in {l.strip(" \t\r\f\x0b").lower() for _, t in rows for l in (t or "").split("\n")} for b in [a]], "a string, b string")
-    lines = near.select("a").where("length(a) >= 20")
-    close = {tuple(p) for p in lines.join(lines.withColumnRenamed("a", "b"), F.levenshtein("a", "b") <= 1).collect()}
-    order = lambda i: (-1 if i is None else i)
-    first, expected = {}, {}
-    seen = [(order(i), n, l.strip(" \t\r\f\x0b").lower()) for i, t in rows for n, l in enumerate((t or "").split("\n"))]
-    for i, n, line in sorted(s for s in seen if len(s[2]) >= 20):
+
+def removed_by_a_plain_loop(rows, short_line_documents=10):
+    words = lambda l: list(l) if len(l) > 15 * len(l.split(" ")) else l.split(" ")
+    order = lambda i: -1 if i is None else i
+    seen = sorted((order(i), n, l.strip(" \t\r\f\x0b").lower()) for i, t in rows for n, l in enumerate((t or "").split("\n")))
+    first, holders, gone = {}, {}, {}
+    for i, n, line in seen:
         first.setdefault(line, (i, n))
+        holders.setdefault(line, set()).add(i)
+    long_ones = [(line, words(line)) for line in first if len(line) >= 20 and len(words(line)) >= 8]
+    near = {a for a, x in long_ones for b, y in long_ones if first[b] < first[a] and differ_in_one(x, y)}
     for i, n, line in seen:
-        if len(line) >= 20 and ((i, n) != first[line] or any(a == line and b != line and first[b] < first[line] for a, b in close)):
-            expected.setdefault(i, []).append(n)
-    found = {order(r["doc_id"]): r["removed"] for r in repeated_lines(docs).collect()}
-    assert found == expected
+        repeats = (i, n) != first[line] and line and (len(line) >= 20 or len(holders[line]) >= short_line_documents)
+        if repeats or line in near:
+            gone.setdefault(i, []).append(n)
+    return gone
+
+
+def test_repeated_lines_match_a_plain_loop(spark):
+    r = random.Random(11)
+    known = [" ".join(r.choices("ab cd ef gh ij of".split(), k=r.randint(5, 14))) for _ in range(60)]
+    known += ["".join(r.choices("漢字仮名交文章", k=24)) for _ in range(3)] + ["ok", "So.", "b c", "of it", ""]
+
+    def changed(line):
+        items, glue = (line.split(" "), " ") if " " in line else (list(line), "")
+        at = r.randint(0, len(items))
+        for _ in range(r.choice([0, 0, 1, 1, 2])):
+            items[at : at + r.randint(0, 1)] = r.choice([[], ["x"], ["of"]])
+        return r.choice(["", " "]) + r.choice([str, str.upper])(glue.join(items)) + r.choice(["", "\r"])
+
+    rows = [(i, "\n".join(changed(r.choice(known)) for _ in range(r.randint(1, 9)))) for i in range(120)]
+    rows += [(200, None), (201, ""), (None, known[0]), (202, " ".join(r.choices(WORDS, k=20_000)))]
+    rows.append((203, rows[-1][1] + " omega"))
+    found = {-1 if r["doc_id"] is None else r["doc_id"]: r["removed"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == removed_by_a_plain_loop(rows)
+
+
+def test_lines_with_a_common_half_are_not_compared_with_each_other(spark):
+    """40,000 different lines begin alike, as those of a template do; a tenth has a copy
+    with another word."""
+    half = " ".join(WORDS[:10])
+    tail = F.concat_ws(" ", *[F.substring(F.sha1((F.col("id") * 10 + i).cast("string")), 1, 7) for i in range(10)])
+    lines = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(half), tail).alias("text"))
+    changed = lines.where("doc_id % 10 = 0").select(F.col("doc_id") + 100_000, F.regexp_replace("text", " theta ", " other "))
+    found = repeated_lines(lines.union(changed))
+    assert found.agg(F.count("*"), F.min("doc_id")).first()[:] == (4000, 100_000)
 
 
 def test_cleaned_rows_keep_their_columns(docs):
