@@ -29,23 +29,26 @@ SHORT_LINE_DOCUMENTS = 10
 MAX_BROADCAST_ROWS = 1_000_000  # of a few numbers each
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank, with the hashes of its normal form."""
-    normal = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b")))
+def words_of(line: Column) -> Column:
+    """The parts between spaces, or the characters if those are too long for words."""
+    return let(F.split(line, " "), lambda spaced: F.when(F.length(line) > MAX_WORD_LENGTH * F.size(spaced), F.split(line, "")).otherwise(spaced))
+
+
+def _lines(docs: DataFrame, words: bool = False) -> DataFrame:
+    """Every line that isn't blank, with the hashes of its normal form, and with its
+    ``words`` if asked for."""
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b")))
+    # Split before the lines become rows; a filter on a column of words would split again.
+    found = F.transform(lines, lambda line: F.struct(line.alias("line"), *[words_of(line).alias("words")] * words))
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(normal).alias("line_no", "line"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(found).alias("line_no", "found"))
+        .select("doc_id", "text_key", "line_no", "found.*")
         .withColumn("size", F.length("line"))
         .where(F.col("size") > 0)
         .withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
     )
 
 
-def words_of(line: Column) -> Column:
-    """The parts between spaces, or the characters if those are too long for words."""
-    spaced = F.split(line, " ")
-    return F.when(F.length(line) > MAX_WORD_LENGTH * F.size(spaced), F.split(line, "")).otherwise(spaced)
-
-
 def segment_keys(words: Column) -> Column:
     """Hashes of the two halves of a line, and of its parts that can equal a half of a
     line one word shorter."""
@@ -99,8 +102,8 @@ def _one_word_apart(texts: DataFrame) -> DataFrame:
 
 
 def _similar(lines: DataFrame) -> DataFrame:
-    """``h1`` and ``h2`` of the lines with an earlier one that differs in one word."""
-    lines = lines.withColumn("words", words_of(F.col("line"))).where(F.size("words") >= MIN_WORDS)
+    """``h1`` and ``h2`` of those of the lines (with ``words``) that have an earlier one that differs in one word."""
+    lines = lines.where(F.size("words") >= MIN_WORDS)
     with_keys = lines.withColumn("key", F.explode(segment_keys(F.col("words"))))
     shared = with_keys.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("key")
     shared = cut(shared)
@@ -143,7 +146,7 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, short_line_doc
         .where(F.col("n") >= short_line_documents)
     )
     repeats = repeats.unionByName(common).drop("n")
-    going = repeats.unionByName(_similar(long_lines), allowMissingColumns=True).groupBy("h1", "h2").agg(
+    going = repeats.unionByName(_similar(_lines(docs, words=True).where(F.col("size") >= min_length)), allowMissingColumns=True).groupBy("h1", "h2").agg(
         # A null first occurrence, of a similar line, wins: nothing of it stays.
         F.when(F.count("first") == F.count(F.lit(1)), F.min("first")).alias("first")
     )
