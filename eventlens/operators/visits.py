@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.windows import floor_div
 from eventlens.operators.scans import plan_chunks, previous_per_key, running_max_per_key, running_sum_per_key
 
-VIEW, PURCHASE = "pv", "buy"
+VIEW, CART, PURCHASE = "pv", "cart", "buy"
+PAIR = ("user_id", "item_id")
 
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
@@ -50,6 +51,56 @@ def purchase_attribution(records: DataFrame) -> DataFrame:
     return purchases.join(known, [*pair, "ts"]).select("partition", "offset", *pair, "ts", "views", "last_view_ts")
 
 
+def recent_views(purchases: DataFrame, views: DataFrame, lookback: int) -> DataFrame:
+    """``purchases`` with how many ``views`` of the item the buyer had in the ``lookback``
+    seconds up to each one, and ``last_view_ts``, null without any. ``views`` has one row
+    per user, item and second, with their number ``n``.
+
+    The views up to a purchase minus those before its lookback are the ones in between.
+    So one running count answers all purchases, however many a user makes, and it is split
+    along time like that of :func:`purchase_attribution`."""
+    asked = purchases.select(*PAIR, "ts").distinct()
+    none = F.lit(None).cast("bigint")
+    start = F.coalesce(F.try_subtract("ts", F.lit(lookback)), F.lit(-(2**63)))
+    # At one second, the start of a lookback comes first, then views, then purchases.
+    places = views.select(*PAIR, F.col("ts").alias("at"), F.lit(1).alias("kind"), "n", F.col("ts").alias("viewed"), none.alias("ts"))
+    for at, kind in ((start, 0), (F.col("ts"), 2)):
+        places = places.unionByName(asked.select(
+            *PAIR, at.alias("at"), F.lit(kind).alias("kind"), F.lit(0).cast("bigint").alias("n"), none.alias("viewed"), "ts"))
+    chunks = plan_chunks(places, "at")
+    counted = running_sum_per_key(places, PAIR, ["at", "kind"], F.col("n"), chunks, "total")
+    counted = running_max_per_key(counted, PAIR, ["at", "kind"], "viewed", chunks, "last")
+    total_at = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("total")))
+    known = counted.where(F.col("ts").isNotNull()).groupBy(*PAIR, "ts").agg(
+        (total_at(2) - total_at(0)).alias("views"), F.max("last").alias("last"))
+    return purchases.join(known, [*PAIR, "ts"]).select(
+        "partition", "offset", *PAIR, "ts", "views", F.when(F.col("views") > 0, F.col("last")).alias("last_view_ts"))
+
+
+def with_next_purchase(seconds: DataFrame) -> DataFrame:
+    """``seconds`` (one row per user, item and second, ``bought`` or not) with
+    ``next_purchase``: when the user next bought the item, that second included."""
+    # The complement turns the order around and exists for every 64-bit number.
+    turned = seconds.withColumn("_back", F.bitwise_not("ts")).withColumn("_bought", F.when(F.col("bought"), F.col("_back")))
+    marked = running_max_per_key(turned, PAIR, ["_back"], "_bought", plan_chunks(turned, "_back"), "_later")
+    return marked.withColumn("next_purchase", F.bitwise_not(F.greatest("_bought", "_later"))).drop("_back", "_bought", "_later")
+
+
+def visitor_retention(records: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many came back later: ``(first_day,
+    days_later, users, share)``. Days are UTC days since 1970; ``days_later`` 0 holds all.
+
+    Records are first reduced to the days of each user, so a busy user weighs no more than
+    the days on which they came."""
+    days = records.select("user_id", floor_div(F.col("ts"), 86_400).alias("day")).distinct()
+    # A user's first day is at hand wherever their days are, without another shuffle of records.
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    later = days.join(first, "user_id").groupBy("first_day", (F.col("day") - F.col("first_day")).alias("days_later")).agg(
+        F.count(F.lit(1)).alias("users"))
+    size = later.where("days_later = 0").select("first_day", F.col("users").alias("size"))
+    return later.join(size, "first_day").select("first_day", "days_later", "users", (F.col("users") / F.col("size")).alias("share"))
+
+
 def user_sessions(records: DataFrame, gap: int = 1800) -> DataFrame:
     """Each user's records split where more than ``gap`` seconds pass without one:
     ``(user_id, start_ts, end_ts, events, views, purchases, items)``.

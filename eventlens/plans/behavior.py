@@ -157,6 +157,11 @@ def purchase_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.purchase_attribution(behavior(spark, base_dir))
 
 
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of a day's new users came back one, two or more days later."""
+    return visits.visitor_retention(behavior(spark, base_dir))
+
+
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user's visits, separated by half an hour without activity."""
     return visits.user_sessions(behavior(spark, base_dir))

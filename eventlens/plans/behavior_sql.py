@@ -185,3 +185,31 @@ FROM viewed v LEFT JOIN carted c USING (user_id) LEFT JOIN bought b USING (user_
 # Exact numbers, from which the approximate ones may differ a little.
 UNIQUE_VISITORS = f"""WITH {_PARSED}
 SELECT ({_PANE} + w) * 300000 AS window_end, count(DISTINCT user_id) AS visitors FROM views, range(1, 13) r(w) GROUP BY 1"""
+
+# Records that aren't late, with half an hour of delay.
+_IN_TIME = f"""{_WATERMARKED}, in_time AS (
+  SELECT * FROM watermarked WHERE watermark IS NULL OR ts >= watermark - 1800
+), final AS (
+  SELECT max(ts) - 1800 AS mark FROM parsed
+)"""
+
+PURCHASES_WITH_RECENT_VIEWS = f"""WITH {_PARSED}{_IN_TIME}
+SELECT b."partition", b."offset", b.user_id, b.item_id, b.ts, count(v.ts) AS views, max(v.ts) AS last_view_ts
+FROM in_time b LEFT JOIN in_time v
+  ON v.behavior = 'pv' AND v.user_id = b.user_id AND v.item_id = b.item_id AND v.ts <= b.ts AND v.ts >= b.ts - 86400
+WHERE b.behavior = 'buy' AND b.ts < (SELECT mark FROM final) GROUP BY ALL"""
+
+ABANDONED_CARTS = f"""WITH {_PARSED}{_IN_TIME}
+SELECT DISTINCT user_id, item_id, ts AS cart_ts FROM in_time c
+WHERE behavior = 'cart' AND ts + 86400 < (SELECT mark FROM final) AND NOT EXISTS (
+  SELECT 1 FROM in_time b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+  AND b.ts >= c.ts AND b.ts <= c.ts + 86400)"""
+
+VISITOR_RETENTION = f"""WITH {_PARSED}, days AS (
+  SELECT DISTINCT user_id, (ts - (ts % 86400 + 86400) % 86400) // 86400 AS day FROM parsed
+), firsts AS (
+  SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM days
+)
+SELECT first_day, day - first_day AS days_later, count(*) AS users,
+       count(*) / (SELECT count(DISTINCT user_id) FROM firsts g WHERE g.first_day = f.first_day) AS share
+FROM firsts f GROUP BY first_day, days_later"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.session import new_job_dir
 from eventlens.sources.tables import stream_table
 from eventlens.plans.behavior import behavior
-from eventlens.streaming import behavior_jobs, sensor_jobs, word_jobs
+from eventlens.streaming import behavior_jobs, sensor_jobs, shop_jobs, word_jobs
 from eventlens.streaming.batches import KeyedOutput
 
 
@@ -85,6 +85,18 @@ def streamed_distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return behavior_jobs.distinct_events_job(spark, stream_table(spark, base_dir, "behavior_log"), job).read("events")
 
 
+def streamed_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases with the buyer's views of the item in the day before."""
+    job = new_job_dir(spark, "purchase_attribution")
+    return shop_jobs.purchase_attribution_job(spark, stream_table(spark, base_dir, "behavior_log"), job).read("purchases")
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that users put in the cart and didn't buy within a day."""
+    job = new_job_dir(spark, "abandoned_carts")
+    return shop_jobs.abandoned_cart_job(spark, stream_table(spark, base_dir, "behavior_log"), job).read("carts")
+
+
 def streamed_window_minimum(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming per-sensor 10-second window minimum."""
     job = new_job_dir(spark, "sensor_window_min")
