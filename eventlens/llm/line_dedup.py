@@ -49,6 +49,16 @@ def _lines(docs: DataFrame, words: bool = False) -> DataFrame:
     )
 
 
+def _digests(docs: DataFrame, min_length: int) -> DataFrame:
+    """Every line as a few numbers, computed once for all later steps: where it stands,
+    its hashes, whether it is ``short``, and the ``keys`` of its segments, null for lines
+    that must be equal."""
+    compared = (F.col("size") >= min_length) & (F.size("words") >= MIN_WORDS)
+    return cut(_lines(docs, words=True).select(
+        "doc_id", "text_key", "line_no", "h1", "h2", (F.col("size") < min_length).alias("short"),
+        F.when(compared, segment_keys(F.col("words"))).alias("keys")))
+
+
 def segment_keys(words: Column) -> Column:
     """Hashes of the two halves of a line, and of its parts that can equal a half of a
     line one word shorter."""
@@ -101,21 +111,18 @@ def _one_word_apart(texts: DataFrame) -> DataFrame:
     return replaced.unionByName(inserted).select("line", "other").distinct()
 
 
-def _similar(lines: DataFrame) -> DataFrame:
-    """``h1`` and ``h2`` of those of the lines (with ``words``) that have an earlier one that differs in one word."""
-    lines = lines.where(F.size("words") >= MIN_WORDS)
-    with_keys = lines.withColumn("key", F.explode(segment_keys(F.col("words"))))
+def _similar(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """``h1`` and ``h2`` of the lines that have an earlier one that differs in one word.
+    The text is fetched only of lines that share a segment with another."""
+    with_keys = digests.select("h1", F.explode("keys").alias("key"))
     shared = with_keys.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("key")
-    shared = cut(shared)
-    if shared.count() <= MAX_BROADCAST_ROWS:
-        candidates = with_keys.join(F.broadcast(shared), "key", "left_semi")
-    else:
-        # This join shuffles, so it takes hashes; a line's text isn't sent once per key.
-        concerned = cut(with_keys.select("h1", "key").join(shared.hint("merge"), "key", "left_semi").select("h1").distinct())
-        candidates = lines.join(broadcast_up_to(concerned, MAX_BROADCAST_ROWS), "h1", "left_semi")
+    concerned = cut(with_keys.join(broadcast_up_to(cut(shared), MAX_BROADCAST_ROWS), "key", "left_semi").select("h1").distinct())
     here = F.struct("doc_id", "text_key", "line_no")
-    found = F.min(F.struct(here.alias("first"), "words")).alias("found")
-    texts = cut(candidates.groupBy("h1", "h2").agg(found).select("h1", "h2", "found.*"))
+    texts = (
+        _lines(docs).join(broadcast_up_to(concerned, MAX_BROADCAST_ROWS), "h1", "left_semi")
+        .groupBy("h1", "h2").agg(F.min(F.struct(here.alias("first"), "line")).alias("found"))
+    )
+    texts = cut(texts.select("h1", "h2", "found.first", words_of(F.col("found.line")).alias("words")))
 
     words = lambda side: texts.select(F.col("h1").alias(f"{side}1"), F.col("h2").alias(f"{side}2"), F.col("words").alias(side))
     pairs = _one_word_apart(texts).select(
@@ -136,8 +143,8 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, short_line_doc
     repeats go, and only if ``short_line_documents`` documents hold the line. Lines of
     fewer than eight words must be equal too: a word makes a difference there. Text
     without spaces is compared by character. Blank lines always stay."""
-    lines = _lines(docs)
-    long_lines, short_lines = lines.where(F.col("size") >= min_length), lines.where(F.col("size") < min_length)
+    lines = _digests(docs, min_length)
+    long_lines, short_lines = lines.where(~F.col("short")), lines.where("short")
     here = F.struct("doc_id", "text_key", "line_no")
     repeats = long_lines.groupBy("h1", "h2").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     common = (
@@ -146,13 +153,13 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, short_line_doc
         .where(F.col("n") >= short_line_documents)
     )
     repeats = repeats.unionByName(common).drop("n")
-    going = repeats.unionByName(_similar(_lines(docs, words=True).where(F.col("size") >= min_length)), allowMissingColumns=True).groupBy("h1", "h2").agg(
+    going = repeats.unionByName(_similar(docs, lines), allowMissingColumns=True).groupBy("h1", "h2").agg(
         # A null first occurrence, of a similar line, wins: nothing of it stays.
         F.when(F.count("first") == F.count(F.lit(1)), F.min("first")).alias("first")
     )
     going = cut(going)
     return (
-        lines.drop("line", "size").join(broadcast_up_to(going, MAX_BROADCAST_ROWS), ["h1", "h2"])
+        lines.drop("short", "keys").join(broadcast_up_to(going, MAX_BROADCAST_ROWS), ["h1", "h2"])
         .where(F.col("first").isNull() | (F.col("first") != here))
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
