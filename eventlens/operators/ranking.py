@@ -42,10 +42,27 @@ def top_n(
 def window_top_n(counts: DataFrame, n: int = 3, key: str = "item_id", group: Sequence[str] = ("window_end",)) -> DataFrame:
     """Rank the keys of each window by ``cnt`` descending, ties by smaller key,
     and keep ranks 1..n: ``(*group, key, cnt, rnk)``."""
+    if list(group) == ["window_end"]:
+        counts = _contenders(counts, n, key)
     ranked = top_n(counts, list(group), [F.col("cnt").desc(), F.col(key).asc()], n)
     return ranked.select(*group, key, "cnt", "rnk")
 
 
+def _contenders(counts: DataFrame, n: int, key: str) -> DataFrame:
+    """``counts`` without most keys that can't be among the ``n`` first of their window, so
+    that few rows are sorted.
+
+    Keys are dealt into groups. The ``n``-th highest of the groups' best counts is reached
+    by ``n`` keys at least; a key below it has no place. There is one such number per
+    window."""
+    dealt = F.pmod(F.xxhash64(key), F.lit(8 * n))
+    best = counts.groupBy("window_end", dealt.alias("_group")).agg(F.max("cnt").alias("_best"))
+    bars = best.groupBy(F.col("window_end").alias("_end")).agg(
+        F.get(F.sort_array(F.collect_list("_best"), asc=False), F.lit(n - 1)).alias("_bar"))
+    reached = counts.join(F.broadcast(bars.where("_bar > 1")), F.col("window_end") == F.col("_end"), "left")
+    return reached.where("_bar IS NULL OR cnt >= _bar").select(counts.columns)
+
+
 def report_text(window_end_ms: Column, ranked_items: Column) -> Column:
     """The report of one window: header with the window end (epoch ms)
     formatted in UTC, then one ``==>id:<item>\\tcount:<cnt>`` line per item of

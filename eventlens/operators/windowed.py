@@ -1,20 +1,21 @@
 """Event-time window aggregates: sliding counts and tumbling minima.
 
 Sliding counts are computed pane first: views are counted per
-``(key, 5-minute pane)`` with a map-side partial aggregate, and only those
-counts are fanned out to the 12 windows that contain each pane. The 12x
-expansion then applies to aggregated rows instead of raw rows, and a hot key
-collapses to one row per pane and map task before the shuffle.
+``(key, 5-minute pane)`` with a map-side partial aggregate, so a hot key
+collapses to one row per pane and map task before the shuffle. A key's count
+changes only where one of its panes enters or leaves the window, so it is kept
+as stretches of windows with the same count. Single windows are written out
+last, where the stretches are: they are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.windows import pane, sliding_window_count_per_row, tumbling_end
+from eventlens.functions.windows import floor_div, pane, sliding_window_count_per_row, tumbling_end
 
 HOUR = 3600
 FIVE_MINUTES = 300
@@ -35,6 +36,22 @@ def sliding_window_count(
     ``slide`` in ``(ts, ts + size]``. ``first_window`` (a 0-based column, 0 by
     default) skips that row's earliest windows, for rows that arrived after
     those windows had closed."""
+    return each_window(window_stretches(rows, keys, time_col, size, slide, first_window), slide)
+
+
+def window_stretches(
+    rows: DataFrame,
+    keys: Sequence[str] = ("item_id",),
+    time_col: str = "ts",
+    size: int = HOUR,
+    slide: int = FIVE_MINUTES,
+    first_window: Column | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """The counts of :func:`sliding_window_count` as stretches of successive windows in
+    which a key has the same count: ``(*keys, _first, _next, cnt)``, from the window that
+    ends at pane ``_first`` up to the one before ``_next``. There are at most two per key
+    and pane. ``earlier`` counts, ``(*keys, window_end, cnt)``, are added."""
     keys = list(keys)
     k = sliding_window_count_per_row(size, slide)
     skip = first_window if first_window is not None else F.lit(0)
@@ -45,14 +62,29 @@ def sliding_window_count(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     # Pane p is in the windows ending at panes p + 1 .. p + k.
-    ends = panes.select(
-        *keys,
-        F.explode(F.sequence(F.col("_pane") + F.col("_skip") + 1, F.col("_pane") + F.lit(k))).alias("_end_pane"),
-        "_n",
-    )
+    counts = panes.select(
+        *keys, (F.col("_pane") + F.col("_skip") + 1).alias("_from"), (F.col("_pane") + F.lit(k + 1)).alias("_to"), "_n")
+    if earlier is not None:
+        end = floor_div(F.col("window_end"), slide * 1000)
+        counts = counts.unionByName(earlier.select(*keys, end.alias("_from"), (end + 1).alias("_to"), F.col("cnt").alias("_n")))
+    changes = counts.repartition(*keys).select(*keys, F.inline(F.array(
+        F.struct(F.col("_from").alias("_first"), F.col("_n").alias("_change")),
+        F.struct(F.col("_to").alias("_first"), (-F.col("_n")).alias("_change")),
+    )))
+    along = Window.partitionBy(*keys).orderBy("_first")
+    return changes.select(
+        *keys, "_first", F.lead("_first").over(along).alias("_next"),
+        F.sum("_change").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
+    ).where("_next > _first AND cnt > 0")
+
+
+def each_window(stretches: DataFrame, slide: int = FIVE_MINUTES) -> DataFrame:
+    """A row per window of :func:`window_stretches`: ``(*keys, window_end, cnt)``."""
+    keys = [c for c in stretches.columns if c not in ("_first", "_next", "cnt")]
+    ends = stretches.select(*keys, F.explode(F.sequence(F.col("_first"), F.col("_next") - 1)).alias("_end_pane"), "cnt")
     # A time so far off that its window's end in milliseconds is no 64-bit number
     # (epoch nanoseconds, say) has no window; it must not stop the others.
-    return ends.groupBy(*keys, "_end_pane").agg(F.sum("_n").alias("cnt")).select(
+    return ends.select(
         *keys, F.try_multiply(F.col("_end_pane"), F.lit(slide * 1000)).alias("window_end"), "cnt"
     ).where("window_end is not null")
 
