@@ -72,7 +72,7 @@ def hot_items_job(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=(*RECORD_KEY, "_arrival")
         )
         every = parsed = parsed.persist()
-        views = merged = None
+        views = stretches = None
         try:
             if max_lead is not None:
                 ahead = F.col("ts") > floor_div(F.col("_arrival"), 1_000_000) + F.lit(max_lead)
@@ -81,9 +81,11 @@ def hot_items_job(
             outputs["data"].write(parsed.drop("_arrival"), batch_id, attempt)
             before = _max_ts(watermark, batch_id, previous)
             chunking = plan_chunks(parsed, "_arrival")
-            marked = lateness.with_watermark(parsed, lateness.ARRIVAL_ORDER, "ts", 0, chunking, _carry(before))
+            seen = parsed.select(*RECORD_KEY, "_arrival", "item_id", "behavior", "ts")
+            marked = lateness.with_watermark(seen, lateness.ARRIVAL_ORDER, "ts", 0, chunking, _carry(before))
             views = (
                 routing.filter_behavior(marked)
+                .select(*RECORD_KEY, "item_id", "ts", "watermark")
                 .withColumn("_late", windows_ended_by(F.col("watermark"), F.col("ts"), size, slide))
                 .persist()
             )
@@ -93,13 +95,10 @@ def hot_items_job(
                 batch_id,
                 attempt,
             )
-            counts = windowed.sliding_window_count(views, ["item_id"], size=size, slide=slide,
-                                                   first_window=F.col("_late"))
-            merged = (
-                open_counts.before(batch_id, previous).unionByName(counts)
-                .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
-                .persist()
-            )
+            stretches = windowed.window_stretches(
+                views, ["item_id"], size=size, slide=slide, first_window=F.col("_late"),
+                earlier=open_counts.before(batch_id, previous)).persist()
+            merged = windowed.each_window(stretches, slide)
             after = _advance(spark, watermark, batch_id, attempt, before, parsed)
             end = F.col("window_end")
             outputs["agg"].write(merged.where(ends_by(end, after) & ~ends_by(end, before)), batch_id, attempt)
@@ -109,7 +108,7 @@ def hot_items_job(
             log.commit(batch_id, attempt)
         finally:
             every.unpersist()
-            for cached in (views, merged):
+            for cached in (views, stretches):
                 if cached is not None:
                     cached.unpersist()
 
@@ -150,19 +149,16 @@ def hot_items_by_partition_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt, previous = _attempts(log, batch_id)
         parsed = ingest.ingest_user_behavior(batch, on_bad_number=on_bad_number, carry=RECORD_KEY).persist()
-        merged = None
+        stretches = None
         try:
             before = reached.before(batch_id, previous)
             marked = running_max_per_key(
-                parsed, ["partition"], ["offset"], "ts", plan_chunks(parsed, "offset"), "watermark", before)
-            counts = windowed.sliding_window_count(
+                parsed.select(*RECORD_KEY, "item_id", "behavior", "ts"), ["partition"], ["offset"], "ts", plan_chunks(parsed, "offset"), "watermark", before)
+            stretches = windowed.window_stretches(
                 routing.filter_behavior(marked), ["item_id"], size=size, slide=slide,
-                first_window=windows_ended_by(F.col("watermark"), F.col("ts"), size, slide))
-            merged = (
-                open_counts.before(batch_id, previous).unionByName(counts)
-                .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
-                .persist()
-            )
+                first_window=windows_ended_by(F.col("watermark"), F.col("ts"), size, slide),
+                earlier=open_counts.before(batch_id, previous)).persist()
+            merged = windowed.each_window(stretches, slide)
             times = before.unionByName(parsed.select("partition", "ts")).groupBy("partition").agg(F.max("ts").alias("ts"))
             heard = reached.after(times, batch_id, attempt).agg(F.count("ts").alias("n"), F.min("ts").alias("slowest")).first()
             due = ends_before(F.col("window_end"), heard["slowest"] if heard["n"] >= max(partitions, 1) else None)
@@ -172,8 +168,8 @@ def hot_items_by_partition_job(
             log.commit(batch_id, attempt)
         finally:
             parsed.unpersist()
-            if merged is not None:
-                merged.unpersist()
+            if stretches is not None:
+                stretches.unpersist()
 
     query = _launch(records, handle, job_dir, processing_time)
     return StreamJob({"result": result}, query, {"result": REPORT_SCHEMA})
