@@ -60,6 +60,8 @@ def recent_views(purchases: DataFrame, views: DataFrame, lookback: int) -> DataF
     So one running count answers all purchases, however many a user makes, and it is split
     along time like that of :func:`purchase_attribution`."""
     asked = purchases.select(*PAIR, "ts").distinct()
+    # Most views are of items that the user doesn't buy; they need no counting.
+    views = views.join(asked.select(*PAIR), [*PAIR], "left_semi")
     none = F.lit(None).cast("bigint")
     start = F.coalesce(F.try_subtract("ts", F.lit(lookback)), F.lit(-(2**63)))
     # At one second, the start of a lookback comes first, then views, then purchases.

@@ -63,7 +63,7 @@ def _matching_job(
         attempt, previous = _attempts(log, batch_id)
         parsed = ingest.ingest_user_behavior(
             lateness.with_arrival_order(batch), on_bad_number=on_bad_number, carry=("partition", "offset", "_arrival")
-        ).persist()
+        ).drop("category_id", "date_str").persist()
         marked = None
         try:
             before = _max_ts(watermark, batch_id, previous)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from eventlens.operators import ranking, windowed
+from eventlens.operators import ranking, visits, windowed
 
 
 def _plan(df):
@@ -36,3 +36,18 @@ def test_few_counts_are_sorted_for_a_ranking(spark):
     got = sorted((r.window_end, r.rnk, r.item_id, r.cnt) for r in ranking.window_top_n(counts, 3).collect())
     first = sorted(rows[:1000], key=lambda r: (-r[2], r[1]))[:3]
     assert got == [(1, k, i, c) for k, (_, i, c) in enumerate(first, 1)] + [(2, 1, 4, 9), (2, 2, 5, 9)]
+
+
+def test_only_views_of_bought_items_are_counted(spark, monkeypatch):
+    # Made-up views of 50 items, of which the user buys one.
+    views = spark.createDataFrame([(1, i, 100, 2) for i in range(50)], "user_id bigint, item_id bigint, ts bigint, n bigint")
+    bought = spark.createDataFrame([(0, 0, 1, 7, 200)], "partition int, offset bigint, user_id bigint, item_id bigint, ts bigint")
+    counted, plan_chunks = [], visits.plan_chunks
+
+    def counting(df, *args):
+        counted.append(df.count())
+        return plan_chunks(df, *args)
+
+    monkeypatch.setattr(visits, "plan_chunks", counting)
+    assert [(r.views, r.last_view_ts) for r in visits.recent_views(bought, views, 150).collect()] == [(2, 100)]
+    assert counted == [3]  # the view, the purchase and the start of its lookback
