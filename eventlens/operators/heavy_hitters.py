@@ -15,6 +15,11 @@ count there minus that summary's residual. So ``count <= estimate <= count +
 sum(residuals) <= count + N / (k + 1)``; with ``k + 1 > 1 / epsilon`` the error is
 below ``epsilon * N``. An item no summary kept has a count of at most the sum of
 residuals.
+
+A merged summary can be cut to ``k`` items in the same way: the next item's excess is
+taken off theirs and added to the residual. The bound stays. Each summary has
+``n >= sum(excess) + (k + 1) * residual``, and this holds for sums of summaries and
+after each cut, which takes the same number off ``k + 1`` items.
 """
 
 from __future__ import annotations
@@ -23,13 +28,16 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.windows import pane, sliding_window_count_per_row
 from eventlens.operators.ranking import top_n
 
 
+MERGE_FROM = 200_000  # counts that a task collects before it merges them
+
+
 def capacity(epsilon: float) -> int:
     """Smallest ``k`` with ``k + 1 > 1 / epsilon``."""
     if not 0 < epsilon < 1:
@@ -61,14 +69,21 @@ def local_summaries(
     keys = [*groups, item]
     columns = [*groups, item, "excess", "residual", "n"]
 
+    def merged(parts: list[pd.Series]) -> pd.Series:
+        return pd.concat(parts).groupby(level=keys, dropna=False, sort=False).sum()
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+        parts, waiting = [], 0
         for batch in batches:
-            c = batch.groupby(keys, dropna=False, sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
+            parts.append(batch.groupby(keys, dropna=False, sort=False).size())
+            waiting += len(parts[-1])
+            # Merged only when as much is new as is merged already, so that each count
+            # is merged a few times, however many batches there are.
+            if waiting > max(len(parts[0]), MERGE_FROM):
+                parts, waiting = [merged(parts)], 0
+        if not parts or not sum(map(len, parts)):
             return
-        counts = counts.astype("int64").rename("cnt").reset_index()
+        counts = merged(parts).rename("cnt").reset_index()
         counts = counts.sort_values([*groups, "cnt"], ascending=[True] * len(groups) + [False], kind="stable")
         rank = counts.groupby(groups, sort=False).cumcount()
         per_group = counts.groupby(groups, sort=False)["cnt"].sum().rename("n").to_frame()
@@ -85,6 +100,14 @@ def local_summaries(
     return rows.select(*groups, item).mapInPandas(summarise, schema)
 
 
+def _largest(summaries: DataFrame, group: str, item: str, n: int) -> DataFrame:
+    """Merge the summaries of each group and keep its ``n`` items of largest excess:
+    ``(group, item, excess, residual, place)``. Place 0 is the row without an item."""
+    merged = summaries.groupBy(group, item).agg(F.sum("excess").alias("excess"), F.sum("residual").alias("residual"))
+    order = [F.col(item).isNotNull(), F.col("excess").desc(), F.col(item).asc()]
+    return top_n(merged, [group], order, n + 1, "_n").withColumn("place", F.col("_n") - 1).drop("_n")
+
+
 def approx_window_top_n(
     views: DataFrame,
     epsilon: float = 0.001,
@@ -102,25 +125,23 @@ def approx_window_top_n(
     more than ``epsilon * N``. Each window lists ``min(n, distinct items)``
     items, ranked by estimate (ties by smaller item).
 
-    Summaries are per task and 5-minute pane; each is fanned out to the windows
-    that contain its pane and merged there."""
+    Summaries are per task and 5-minute pane. Those of a pane are merged and cut to ``k``
+    items before they are fanned out to the windows that contain the pane."""
     windows = sliding_window_count_per_row(size, slide)
     k = max(capacity(epsilon), n)
     summaries = local_summaries(
         views.select(item, pane(F.col(time_col), slide).alias("_pane")), ["_pane"], item, k, "bigint", ["bigint"]
     )
-    spread = summaries.select(
+    whole = Window.partitionBy("_pane")
+    next_item = F.coalesce(F.max(F.when(F.col("place") == k + 1, F.col("excess"))).over(whole), F.lit(0))
+    panes = _largest(summaries, "_pane", item, k + 1).withColumn("_cut", next_item).where(F.col("place") <= k)
+    spread = panes.select(
         F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + F.lit(windows))).alias("_end"),
-        item, "excess", "residual",
-    )
-    residuals = spread.where(F.col(item).isNull()).groupBy("_end").agg(F.sum("residual").alias("_r"))
-    excess = spread.where(F.col(item).isNotNull()).groupBy("_end", item).agg(F.sum("excess").alias("_excess"))
-    estimates = excess.join(residuals, "_end").select(
-        (F.col("_end") * F.lit(slide * 1000)).alias("window_end"), item,
-        (F.col("_excess") + F.col("_r")).alias("est"),
+        item, (F.col("excess") - F.col("_cut")).alias("excess"), (F.col("residual") + F.col("_cut")).alias("residual"),
     )
-    ranked = top_n(estimates, ["window_end"], [F.col("est").desc(), F.col(item).asc()], n)
-    return ranked.select("window_end", item, "est", "rnk")
+    residual = F.max(F.when(F.col("place") == 0, F.col("residual"))).over(Window.partitionBy("_end"))
+    return _largest(spread, "_end", item, n).withColumn("est", F.col("excess") + residual).where("place > 0").select(
+        (F.col("_end") * F.lit(slide * 1000)).alias("window_end"), item, "est", F.col("place").cast("int").alias("rnk"))
 
 
 def approx_frequent(

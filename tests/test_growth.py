@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from eventlens.operators import ranking, visits, windowed
+from eventlens.operators import heavy_hitters, ranking, visits, windowed
 
 
 def _plan(df):
@@ -38,6 +38,11 @@ def test_few_counts_are_sorted_for_a_ranking(spark):
     assert got == [(1, k, i, c) for k, (_, i, c) in enumerate(first, 1)] + [(2, 1, 4, 9), (2, 2, 5, 9)]
 
 
+def test_summaries_are_cut_before_they_are_fanned_out(spark):
+    plan = _plan(heavy_hitters.approx_window_top_n(_views(spark), epsilon=0.01))
+    assert "WindowGroupLimit" in plan[plan.rindex("explode(sequence("):]
+
+
 def test_only_views_of_bought_items_are_counted(spark, monkeypatch):
     # Made-up views of 50 items, of which the user buys one.
     views = spark.createDataFrame([(1, i, 100, 2) for i in range(50)], "user_id bigint, item_id bigint, ts bigint, n bigint")
