@@ -67,7 +67,10 @@ def window_stretches(
     if earlier is not None:
         end = floor_div(F.col("window_end"), slide * 1000)
         counts = counts.unionByName(earlier.select(*keys, end.alias("_from"), (end + 1).alias("_to"), F.col("cnt").alias("_n")))
-    changes = counts.repartition(*keys).select(*keys, F.inline(F.array(
+    # With a number of partitions given, Spark doesn't merge small ones into as few as there
+    # are cores, which would then sort all counts at once and spill them.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = counts.repartition(partitions, *keys).select(*keys, F.inline(F.array(
         F.struct(F.col("_from").alias("_first"), F.col("_n").alias("_change")),
         F.struct(F.col("_to").alias("_first"), (-F.col("_n")).alias("_change")),
     )))

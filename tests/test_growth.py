@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventlens.operators import heavy_hitters, ranking, visits, windowed
 
 
@@ -28,6 +30,13 @@ def test_stretches_add_earlier_counts(spark):
     assert len(got) == len(expected) and {(r.item_id, r.window_end): r.cnt for r in got} == expected
 
 
+def test_counts_are_sorted_in_small_parts(spark):
+    # Merged into one partition, the counts of a long history don't fit a task's memory.
+    views = spark.range(2000).selectExpr("id AS item_id", "id AS ts")
+    parts = windowed.window_stretches(views).select(F.spark_partition_id().alias("part")).distinct().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_few_counts_are_sorted_for_a_ranking(spark):
     # Made-up counts with many ties; window 2 has fewer items than places.
     rows = [(1, i, 5 + i * 7919 % 50) for i in range(1000)] + [(2, 5, 9), (2, 4, 9)]
